@@ -178,7 +178,7 @@ def late_box_lines(box_lines: DataFrame) -> DataFrame:
     )
     cutoff = F.to_timestamp(F.date_add("game_date", 2))
     return agg.where(F.col("first_fetched_at") > cutoff).select(
-        "game_id", "team", "game_date", "first_fetched_at",
+        "game_id", "team", "game_date", F.col("first_fetched_at").cast("timestamp").alias("first_fetched_at"),
         F.datediff(F.to_date("first_fetched_at"), F.col("game_date")).cast("int").alias("lag_days"),
         "n_rows",
     )
