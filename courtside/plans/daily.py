@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.operators import form, lines, models, pricing, ratings, sampling, slate
+from courtside.operators import consensus, form, lines, models, pricing, ratings, sampling, slate
 from courtside.operators.models import PLAYER_FEATURES, TEAM_FEATURES
 from courtside.plans.archive import Archive
 
@@ -101,13 +101,22 @@ class Day:
     def fd_today(self) -> DataFrame:
         return self.a.salaries.where((F.col("site") == "fd") & (F.col("game_date") == F.lit(self.as_of)))
 
+    @cached_property
+    def feeds_today(self) -> DataFrame:
+        """The day's minutes-feed rows, as fetched by the cutoff if one is set.
+        Filtering the date first keeps the daily job to the day's rows."""
+        f = self.a.inputs.minutes_feeds.where(F.col("game_date") == F.lit(self.as_of))
+        if self.cutoff is not None:
+            f = f.where(F.col("fetched_at") <= F.lit(self.cutoff))
+        return f
+
     @cached_property
     def minutes_today(self) -> DataFrame:
-        return self.a.minutes.where(F.col("game_date") == F.lit(self.as_of))
+        return consensus.minutes_consensus(self.feeds_today, self.a.inputs.name_aliases)
 
     @cached_property
     def vendor_today(self) -> DataFrame:
-        return self.a.vendor_values.where(F.col("game_date") == F.lit(self.as_of))
+        return consensus.vendor_value(self.feeds_today, self.a.inputs.name_aliases, self.dk_today)
 
     @cached_property
     def salary_changes(self) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.operators import consensus, facts, form, keys, lines, pricing, ratings
+from courtside.operators import consensus, facts, form, keys, lines, pricing, ratings, vendor
 from courtside.operators.facts import PLAYER_GAME_COLUMNS
 from courtside.plans.archive import Archive
 
@@ -109,6 +109,12 @@ def feed_disagreement(spark: SparkSession, folder: str, a: str = "dc", b: str =
     return consensus.feed_disagreement(arc.inputs.minutes_feeds, arc.inputs.name_aliases, a, b)
 
 
+def vendor_projections(spark: SparkSession, folder: str) -> DataFrame:
+    """Vendor sheets with canonical keys, ranked by projection within a date."""
+    i = Archive(spark, folder).inputs
+    return vendor.vendor_projections(i.vendor_sheets, i.position_aliases, i.name_aliases)
+
+
 def vendor_value(spark: SparkSession, folder: str) -> DataFrame:
     """Vendor projected fantasy points per $1,000 of main-site salary."""
     return Archive(spark, folder).vendor_values
@@ -198,5 +204,5 @@ def stat_moments(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in (
     "DataFrame", "SparkSession", "F", "Archive", "annotations", "PLAYER_GAME_COLUMNS",
-    "consensus", "facts", "form", "keys", "lines", "pricing", "ratings",
+    "consensus", "facts", "form", "keys", "lines", "pricing", "ratings", "vendor",
 )]
