@@ -15,7 +15,7 @@ def vendor_projections(vendor_sheets: DataFrame, position_aliases: DataFrame, na
     df = with_player_key(vendor_sheets, "player", "player_key", name_aliases)
     df = with_team_keys(df, [("team", "team_key"), ("opponent", "opp_key")], name_aliases)
     df = with_position(df, "position", "pos", position_aliases)
-    w = Window.partitionBy("game_date").orderBy(F.col("fp").desc_nulls_last(), F.col("player_key"))
+    w = Window.partitionBy("game_date").orderBy(F.col("fp").desc_nulls_last(), F.col("player"))
     return df.select(
         "game_date", F.col("player_key").alias("player"), F.col("team_key").alias("team"),
         F.col("opp_key").alias("opp"), "pos", F.col("salary").cast("int").alias("salary"),
