@@ -7,6 +7,10 @@ that this partitioning already satisfies: the re-scrape de-duplication
 team totals (game_id, team, ...). So one exchange serves the whole ingest. A
 game has a bounded number of lines, so no partition can grow hot, and the
 one hot raw value ('Reserves' sub-headers) is filtered before the exchange.
+
+A game is played on one date, so the window keys also carry game_date: it
+names the same rows, and it lets a date filter on any fact (a season's
+history, one night's replay) be pushed through the windows to the scan.
 """
 
 from __future__ import annotations
@@ -68,7 +72,9 @@ def _ranked_player_lines(box_lines: DataFrame, name_aliases: DataFrame) -> DataF
     lines = checked_lines(box_lines).where(F.col("reason").isNull())
     lines = with_player_key(lines, "player", "player_key", name_aliases).withColumn("team_key", F.lower("team"))
     lines = lines.repartition("game_id", "team_key")
-    w = Window.partitionBy("game_id", "team_key", "player_key").orderBy(F.col("fetched_at").desc(), F.col("row_no"))
+    w = Window.partitionBy("game_id", "team_key", "game_date", "player_key").orderBy(
+        F.col("fetched_at").desc(), F.col("row_no")
+    )
     return lines.withColumn("rank_in_key", F.row_number().over(w))
 
 
@@ -99,7 +105,7 @@ def score_player_lines(kept: DataFrame, rosters: DataFrame, position_aliases: Da
     )
     # Exact decimal sums, so the team totals do not depend on summation order.
     u_dec = F.col("fga").cast("decimal(12,2)") + F.lit(Decimal("0.44")) * F.col("fta") + F.col("tov")
-    team = Window.partitionBy("game_id", "team")
+    team = Window.partitionBy("game_id", "team", "game_date")
     df = (
         df.withColumn("u", u_dec)
         .withColumn("team_mp", F.sum(F.col("mp").cast("decimal(12,1)")).over(team).cast("double"))

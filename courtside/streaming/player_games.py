@@ -53,7 +53,7 @@ class PlayerGamesUpsert:
         if existing is not None:
             old = existing.join(dates, "game_date", "left_semi").select(*fresh.columns)
             merged = fresh.unionByName(old)
-        w = Window.partitionBy("game_id", "team_key", "player_key").orderBy(F.col("fetched_at").desc(), F.col("row_no"))
+        w = Window.partitionBy("game_id", "team_key", "game_date", "player_key").orderBy(F.col("fetched_at").desc(), F.col("row_no"))
         kept = merged.withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") == 1).drop("__rank")
         # Materialize the merged slices before their old files are replaced.
         kept = kept.checkpoint(eager=True)
