@@ -12,9 +12,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.operators import consensus, form, lines, models, pricing, ratings, sampling, slate
+from courtside.operators import consensus, facts, form, lines, models, pricing, ratings, sampling, slate
 from courtside.operators.models import PLAYER_FEATURES, TEAM_FEATURES
 from courtside.plans.archive import Archive
+from courtside.sources.sinks import materialize
 
 
 class Day:
@@ -34,19 +35,35 @@ class Day:
     # history and lines
     @cached_property
     def games_hist(self) -> DataFrame:
-        return self.a.history(self.a.player_games, self.as_of)
+        """The season's player games before as_of, computed once: usage, form,
+        moments, value ratings, the training set and the team totals all
+        read these stored rows."""
+        return materialize(self.a.history(self.a.player_games, self.as_of))
 
     @cached_property
     def offense_hist(self) -> DataFrame:
-        return self.a.history(self.a.team_offense, self.as_of)
+        return facts.team_offense(self.games_hist)
 
     @cached_property
     def defense_hist(self) -> DataFrame:
-        return self.a.history(self.a.team_defense, self.as_of)
+        return facts.team_defense(self.offense_hist)
 
     @cached_property
     def lines(self) -> DataFrame:
-        return self.a.game_lines(self.cutoff) if self.cutoff is not None else self.a.latest_lines
+        return materialize(self.a.game_lines(self.cutoff) if self.cutoff is not None else self.a.latest_lines)
+
+    @cached_property
+    def salaries(self) -> DataFrame:
+        """Both sites' salary history, stored once for the day's many joins."""
+        return materialize(self.a.salaries)
+
+    @cached_property
+    def dk_salaries(self) -> DataFrame:
+        return pricing.main_site(self.salaries)
+
+    @cached_property
+    def roster_dim(self) -> DataFrame:
+        return materialize(self.a.roster_dim)
 
     @cached_property
     def lines_today(self) -> DataFrame:
@@ -63,7 +80,7 @@ class Day:
 
     @cached_property
     def allowances(self) -> DataFrame:
-        return ratings.defense_allowances(self.defense_hist, self.offense_rates)
+        return materialize(ratings.defense_allowances(self.defense_hist, self.offense_rates))
 
     @cached_property
     def slate_teams(self) -> DataFrame:
@@ -73,7 +90,8 @@ class Day:
 
     @cached_property
     def pos_values(self) -> DataFrame:
-        return ratings.value_by_position(self.a.history(self.a.priced_games, self.as_of), self.slate_teams)
+        priced = pricing.priced_player_games(self.games_hist, self.dk_salaries)
+        return ratings.value_by_position(priced, self.slate_teams)
 
     @cached_property
     def ratio_projection(self) -> DataFrame:
@@ -95,11 +113,11 @@ class Day:
     # salaries and minutes
     @cached_property
     def dk_today(self) -> DataFrame:
-        return self.a.dk_salaries.where(F.col("game_date") == F.lit(self.as_of))
+        return self.dk_salaries.where(F.col("game_date") == F.lit(self.as_of))
 
     @cached_property
     def fd_today(self) -> DataFrame:
-        return self.a.salaries.where((F.col("site") == "fd") & (F.col("game_date") == F.lit(self.as_of)))
+        return self.salaries.where((F.col("site") == "fd") & (F.col("game_date") == F.lit(self.as_of)))
 
     @cached_property
     def feeds_today(self) -> DataFrame:
@@ -120,14 +138,14 @@ class Day:
 
     @cached_property
     def salary_changes(self) -> DataFrame:
-        return pricing.salary_change(self.a.dk_salaries, self.as_of)
+        return pricing.salary_change(self.dk_salaries, self.as_of)
 
     # team model
     @cached_property
     def team_training(self) -> DataFrame:
         tg = lines.team_games_with_lines(self.offense_hist, self.lines)
         allow = self.allowances.select(F.col("team").alias("__at"), F.col("fp").alias("opp_fp_allowance"))
-        return tg.join(allow, tg["opp"] == allow["__at"], "left").drop("__at")
+        return materialize(tg.join(allow, tg["opp"] == allow["__at"], "left").drop("__at"))
 
     @cached_property
     def team_model(self) -> models.FittedModel:
@@ -154,9 +172,9 @@ class Day:
         fp = self.fppm.select(F.col("player").alias("__fp"), "fppm")
         g = g.join(us, g["player"] == us["__up"], "left").drop("__up")
         g = g.join(fp, g["player"] == fp["__fp"], "left").drop("__fp")
-        return g.where(F.col("mp") > 5).select(
+        return materialize(g.where(F.col("mp") > 5).select(
             "game_id", "player", "team", "game_date", "fp", "mp", "usg", "fppm", "team_total", "opp_fp_allowance"
-        )
+        ))
 
     @cached_property
     def player_model(self) -> models.FittedModel:
@@ -170,7 +188,7 @@ class Day:
     @cached_property
     def slate(self) -> DataFrame:
         return slate.assemble_slate(
-            self.dk_today, self.fd_today, self.a.roster_dim, self.matchups_today, self.lines_today,
+            self.dk_today, self.fd_today, self.roster_dim, self.matchups_today, self.lines_today,
             self.minutes_today, self.ratio_projection, self.team_model_projection, self.salary_changes,
             self.usage, self.fppm, self.allowances, self.sampled, self.pos_values, self.vendor_today,
         )
