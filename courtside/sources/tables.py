@@ -10,6 +10,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Inputs that grow with the archive. Each is spread over the cluster's cores
+# when its files come in fewer splits than there are cores (see ``spread``).
+FACT_TABLES = ("box_lines", "salary_files", "line_snapshots", "minutes_feeds", "vendor_sheets", "raw_pages")
+
 INPUT_TABLES = (
     "box_lines", "salary_files", "line_snapshots", "minutes_feeds", "vendor_sheets",
     "rosters", "player_clusters", "name_aliases", "position_aliases", "raw_pages",
@@ -17,7 +21,20 @@ INPUT_TABLES = (
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread(df) if name in FACT_TABLES else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over the cluster's cores when its files give fewer
+    splits than cores (one large unsplittable file); the per-row parsing and
+    key cleaning that follow then run in parallel. A scan that already has
+    enough splits, as a large archive has, is left as it is. Counting the
+    splits plans the scan only; it runs no job."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 class Inputs:
