@@ -1,16 +1,17 @@
 """Box-score ingest: raw scraped lines to the player-game and team fact tables.
 
-Plan shape. The raw lines are checked and keyed with narrow expressions, then
-hash-partitioned once by (game_id, team). Every later step needs a clustering
-that this partitioning already satisfies: the re-scrape de-duplication
-(game_id, team, player), the team sums behind usage (game_id, team) and the
-team totals (game_id, team, ...). So one exchange serves the whole ingest. A
-game has a bounded number of lines, so no partition can grow hot, and the
-one hot raw value ('Reserves' sub-headers) is filtered before the exchange.
-
-A game is played on one date, so the window keys also carry game_date: it
+Plan shape. The raw lines are checked and keyed with narrow expressions. The
+re-scrape de-duplication is a grouped ``max_by`` per (game, team, date,
+player key): a partial aggregate runs before the shuffle, so exact copies
+collapse map-side and even a huge group of copies reaches the exchange as one
+row per map task. The kept lines are then clustered once by (game_id, team,
+game_date), which serves both the team sums behind usage and the team totals,
+so those need no further exchange. The one hot raw value ('Reserves'
+sub-headers) is filtered before any exchange.
+
+A game is played on one date, so the grouping keys also carry game_date: it
 names the same rows, and it lets a date filter on any fact (a season's
-history, one night's replay) be pushed through the windows to the scan.
+history, one night's replay) be pushed through the aggregates to the scan.
 """
 
 from __future__ import annotations
@@ -66,16 +67,22 @@ def checked_lines(box_lines: DataFrame) -> DataFrame:
     )
 
 
-def _ranked_player_lines(box_lines: DataFrame, name_aliases: DataFrame) -> DataFrame:
-    """Usable lines, keyed, clustered by game and team, each ranked within its
-    (game_id, team, player key) by fetched_at, latest first."""
-    lines = checked_lines(box_lines).where(F.col("reason").isNull())
-    lines = with_player_key(lines, "player", "player_key", name_aliases).withColumn("team_key", F.lower("team"))
-    lines = lines.repartition("game_id", "team_key")
-    w = Window.partitionBy("game_id", "team_key", "game_date", "player_key").orderBy(
-        F.col("fetched_at").desc(), F.col("row_no")
-    )
-    return lines.withColumn("rank_in_key", F.row_number().over(w))
+LINE_KEY = ["game_id", "team_key", "game_date", "player_key"]
+
+
+def _usable_lines(box_lines: DataFrame, name_aliases: DataFrame) -> DataFrame:
+    """Lines that can be player lines, with their player and team keys."""
+    lines = checked_lines(box_lines).where(F.col("reason").isNull()).drop("reason")
+    return with_player_key(lines, "player", "player_key", name_aliases).withColumn("team_key", F.lower("team"))
+
+
+def kept_lines(lines: DataFrame) -> DataFrame:
+    """One line per (game_id, team, game_date, player key): the latest fetch,
+    then the lowest row_no. Rows that agree on both are copies, so the pick is
+    unique up to copies."""
+    rest = [c for c in lines.columns if c not in LINE_KEY]
+    order = F.struct(F.col("fetched_at"), (-F.col("row_no")).alias("first_row"))
+    return lines.groupBy(*LINE_KEY).agg(F.max_by(F.struct(*rest), order).alias("__w")).select(*LINE_KEY, "__w.*")
 
 
 def player_games(box_lines: DataFrame, rosters: DataFrame, position_aliases: DataFrame,
@@ -86,8 +93,7 @@ def player_games(box_lines: DataFrame, rosters: DataFrame, position_aliases: Dat
     fp is the scoring formula with bonuses; usg = u * TM / (TU * mp * 5) with
     u = fga + 0.44 fta + tov and TM, TU the team's sums; fppm and usg are null
     for a zero-minute line. The position is the roster's."""
-    ranked = _ranked_player_lines(box_lines, name_aliases)
-    kept = ranked.where(F.col("rank_in_key") == 1)
+    kept = kept_lines(_usable_lines(box_lines, name_aliases))
     return score_player_lines(kept, rosters, position_aliases, name_aliases)
 
 
@@ -160,15 +166,41 @@ def team_defense(offense: DataFrame) -> DataFrame:
     )
 
 
+# Superseded copies of one line are emitted in chunks of at most this many
+# rows, each chunk expanded by its own task.
+COPY_CHUNK = 10_000
+
+
+def _repeat_rows(df: DataFrame, count_col: str) -> DataFrame:
+    """Each row of df repeated count_col times. Counts are split into chunks
+    that are spread over the cluster before they are expanded, so a line
+    copied a billion times does not expand in one task."""
+    chunked = df.withColumn(
+        "__chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col(count_col) - 1) / COPY_CHUNK).cast("int")))
+    ).withColumn("__n", F.least(F.lit(COPY_CHUNK), F.col(count_col) - F.col("__chunk") * COPY_CHUNK))
+    big = chunked.where(F.col(count_col) > COPY_CHUNK).repartition("game_id", "team", "row_no", "__chunk")
+    small = chunked.where(F.col(count_col) <= COPY_CHUNK)
+    both = small.unionByName(big)
+    return both.withColumn("__i", F.explode(F.sequence(F.lit(1), F.col("__n")))).drop("__chunk", "__n", "__i")
+
+
 def box_line_rejects(box_lines: DataFrame, name_aliases: DataFrame) -> DataFrame:
     """Every raw line the ingest does not use as a player line, with the first
-    reason that applies: header, did_not_play, bad_cell or superseded."""
+    reason that applies: header, did_not_play, bad_cell or superseded.
+
+    Superseded lines are counted per stored line (game, team, row, fetch) with
+    a partial aggregate, matched to the kept line of their player key, and
+    emitted once per copy that is not the kept one."""
     checked = checked_lines(box_lines)
     failed = checked.where(F.col("reason").isNotNull()).select("game_id", "team", "row_no", "player", "reason")
-    superseded = (
-        _ranked_player_lines(box_lines, name_aliases)
-        .where(F.col("rank_in_key") > 1)
-        .select("game_id", "team", "row_no", "player", F.lit("superseded").alias("reason"))
+    usable = _usable_lines(box_lines, name_aliases)
+    copies = usable.groupBy(*LINE_KEY, "team", "row_no", "fetched_at", "player").agg(F.count(F.lit(1)).alias("__c"))
+    kept = kept_lines(usable).select(*LINE_KEY, F.col("fetched_at").alias("__kf"), F.col("row_no").alias("__kr"))
+    matched = copies.join(kept, LINE_KEY, "inner")
+    is_kept = (F.col("fetched_at") == F.col("__kf")) & (F.col("row_no") == F.col("__kr"))
+    surplus = matched.withColumn("__extra", F.col("__c") - F.when(is_kept, 1).otherwise(0)).where(F.col("__extra") > 0)
+    superseded = _repeat_rows(surplus.select("game_id", "team", "row_no", "player", "__extra"), "__extra").select(
+        "game_id", "team", "row_no", "player", F.lit("superseded").alias("reason")
     )
     return failed.unionByName(superseded)
 

@@ -12,13 +12,18 @@ from courtside.session import checkpoint_root
 
 
 def write_daily(df: DataFrame, path: str, partition_by: str = "game_date") -> None:
-    """Write df partitioned by date, one file per date (a date holds one
-    night's games, so no writer task can grow hot). Dynamic partition overwrite replaces
-    exactly the dates present in df and leaves every other date untouched, so
-    a re-run (or a run resumed after a stop) neither duplicates nor loses a
-    slice: each date is rewritten whole or not at all."""
+    """Write df partitioned by date. The rows are rebalanced on the date
+    column: adaptive execution clusters each date into few files and splits a
+    date whose rows outgrow the advisory partition size across several
+    writers. The date span is fixed while the rows per date grow with the
+    archive, so no date may be pinned to a single task.
+
+    Dynamic partition overwrite replaces exactly the dates present in df and
+    leaves every other date untouched, and the commit swaps whole date
+    folders, so a re-run (or a run resumed after a stop) neither duplicates
+    nor loses a slice: each date is rewritten whole or not at all."""
     (
-        df.repartition(partition_by)
+        df.hint("rebalance", partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_by)

@@ -14,10 +14,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.operators.facts import checked_lines, score_player_lines
+from courtside.operators.facts import checked_lines, kept_lines, score_player_lines
 from courtside.operators.keys import with_player_key
 from courtside.sources.sinks import ensure_checkpoint_dir, write_daily
 
@@ -53,8 +53,7 @@ class PlayerGamesUpsert:
         if existing is not None:
             old = existing.join(dates, "game_date", "left_semi").select(*fresh.columns)
             merged = fresh.unionByName(old)
-        w = Window.partitionBy("game_id", "team_key", "game_date", "player_key").orderBy(F.col("fetched_at").desc(), F.col("row_no"))
-        kept = merged.withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") == 1).drop("__rank")
+        kept = kept_lines(merged)
         # Materialize the merged slices before their old files are replaced.
         kept = kept.checkpoint(eager=True)
         write_daily(kept, self.lines_path)
