@@ -99,20 +99,22 @@ def read_vendor_csv(spark: SparkSession, path: str, season: str) -> DataFrame:
     )
 
 
-def read_lookup(spark: SparkSession, path: str) -> DataFrame:
-    """JSON lookup files, each one object ``{"key": "value", ...}``, as
-    (key, value) rows. Every file is parsed by its own task."""
-    text = spark.read.option("wholetext", True).text(path)
+def read_lookup(spark: SparkSession, path: str, whole_file: bool = False) -> DataFrame:
+    """JSON lookup objects ``{"key": "value", ...}`` as (key, value) rows.
+    Each line holds one object (as write_lookup writes them); with
+    ``whole_file`` each file is one object, possibly spread over lines, and
+    is parsed by its own task."""
+    text = spark.read.text(path, wholetext=whole_file)
     entries = F.from_json(F.col("value"), MapType(StringType(), StringType()))
-    return text.select(F.explode(entries).alias("key", "value"))
+    return text.where(F.trim("value") != "").select(F.explode(entries).alias("key", "value"))
 
 
 def write_lookup(df: DataFrame, key: str, value: str, path: str,
                  rows_per_file: int = LOOKUP_ROWS_PER_FILE) -> None:
     """Save a key -> value lookup (player -> team, position, form, ...) as JSON
     object files that read_lookup reads back. Keys are hashed into enough
-    buckets that no object holds more than about rows_per_file entries; one
-    text file per bucket. A key given twice keeps its greatest value."""
+    buckets that no object holds more than about rows_per_file entries; each
+    object is one line of text. A key given twice keeps its greatest value."""
     pairs = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(F.col(value).cast("string")).alias("__v"))
     n = pairs.count()
     buckets = max(1, math.ceil(n / rows_per_file))
@@ -120,7 +122,6 @@ def write_lookup(df: DataFrame, key: str, value: str, path: str,
     objects = (
         pairs.groupBy(F.pmod(F.hash(key), F.lit(buckets)).alias("__bucket"))
         .agg(F.to_json(F.map_from_entries(F.collect_list(entry))).alias("value"))
-        .repartition(buckets, "__bucket")
         .select("value")
     )
     objects.write.mode("overwrite").text(path)
