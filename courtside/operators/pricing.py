@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions.numeric import date_from_file_label, parse_money, round_half_even
@@ -16,6 +16,36 @@ from courtside.operators.keys import with_player_key
 MAIN_SITE = "dk"
 
 
+def file_date(source_file: Column) -> Column:
+    """The date of a salary file ``site/SEASON/MonDD_...``: the label before
+    the first '_' placed in the season's first year for Aug-Dec and its
+    second otherwise; null when it does not parse."""
+    file_name = F.substring_index(source_file, "/", -1)
+    season = F.substring_index(F.substring_index(source_file, "/", 2), "/", -1)
+    return date_from_file_label(F.substring_index(file_name, "_", 1), season)
+
+
+def dated_salary_rows(salary_files: DataFrame) -> DataFrame:
+    """Salary file rows with the file's date and the parsed price; rows whose
+    date or price does not parse are dropped."""
+    return salary_files.select(
+        "site",
+        file_date(F.col("source_file")).alias("game_date"),
+        "player",
+        F.lower("team").alias("team_raw"),
+        parse_money("salary").alias("salary"),
+    ).where(F.col("salary").isNotNull() & F.col("game_date").isNotNull())
+
+
+def main_site_dates(salary_files: DataFrame) -> DataFrame:
+    """The distinct dates that have a main-site salary. Only the file name,
+    site and price columns are read and each distinct file name is dated
+    once, so the search never touches player keys."""
+    priced = salary_files.where((F.col("site") == MAIN_SITE) & parse_money("salary").isNotNull())
+    dates = priced.select("source_file").distinct().select(file_date(F.col("source_file")).alias("game_date"))
+    return dates.where(F.col("game_date").isNotNull()).distinct()
+
+
 def salary_history(salary_files: DataFrame, roster_dim: DataFrame, name_aliases: DataFrame) -> DataFrame:
     """One row per (site, game_date, player key).
 
@@ -23,16 +53,7 @@ def salary_history(salary_files: DataFrame, roster_dim: DataFrame, name_aliases:
     before the first '_' is placed in the season's first year for Aug-Dec and
     its second otherwise. A player listed twice on one date keeps the lower
     price. A missing team falls back to the player's roster team."""
-    file_name = F.substring_index("source_file", "/", -1)
-    season = F.substring_index(F.substring_index("source_file", "/", 2), "/", -1)
-    label = F.substring_index(file_name, "_", 1)
-    rows = salary_files.select(
-        "site",
-        date_from_file_label(label, season).alias("game_date"),
-        "player",
-        F.lower("team").alias("team_raw"),
-        parse_money("salary").alias("salary"),
-    ).where(F.col("salary").isNotNull() & F.col("game_date").isNotNull())
+    rows = dated_salary_rows(salary_files)
     rows = with_player_key(rows, "player", "player_key", name_aliases)
     best = rows.groupBy("site", "game_date", "player_key").agg(
         F.min_by(F.struct("salary", "team_raw"), F.struct("salary", F.col("team_raw").isNull(), "team_raw")).alias("w")

@@ -92,14 +92,20 @@ class Archive:
 
     def slate_date(self, as_of=None) -> dt.date:
         """The slate date: as given, else the latest date that has main-site
-        salaries, projected minutes and a betting line. The search is three
-        distinct-date aggregates and a join; one date returns to the driver."""
+        salaries, projected minutes and a betting line. The search reads date
+        columns only: one grouped aggregate marks which of the three feeds
+        each date has; one date returns to the driver."""
         if as_of is not None:
             return to_date(as_of)
-        d_sal = self.dk_salaries.select("game_date").distinct()
-        d_min = self.inputs.minutes_feeds.select("game_date").distinct()
-        d_line = self.inputs.line_snapshots.select("game_date").distinct()
-        row = d_sal.join(d_min, "game_date").join(d_line, "game_date").agg(F.max("game_date")).first()
+        feeds = (
+            pricing.main_site_dates(self.inputs.salary_files).select("game_date", F.lit(1).alias("__feed"))
+            .unionByName(self.inputs.minutes_feeds.select("game_date", F.lit(2).alias("__feed")))
+            .unionByName(self.inputs.line_snapshots.select("game_date", F.lit(4).alias("__feed")))
+        )
+        row = (
+            feeds.groupBy("game_date").agg(F.bit_or("__feed").alias("__feeds"))
+            .where(F.col("__feeds") == 7).agg(F.max("game_date")).first()
+        )
         if row is None or row[0] is None:
             raise ValueError("no date has salaries, minutes and lines; pass as_of")
         return to_date(row[0])
