@@ -3,11 +3,12 @@ and the vendor's projected fantasy points."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions.numeric import round_half_even
 from courtside.functions.scoring import value_per_1000
+from courtside.operators.common import rank_rows
 from courtside.operators.keys import with_player_key
 
 # The three projected-minutes feeds. When one has no rows on a date, an empty
@@ -90,13 +91,12 @@ def feed_disagreement(minutes_feeds: DataFrame, name_aliases: DataFrame, a: str
         F.max(F.when(F.col("source") == a, F.col("minutes"))).alias("a_minutes"),
         F.max(F.when(F.col("source") == b, F.col("minutes"))).alias("b_minutes"),
     ).where(F.col("a_minutes").isNotNull() & F.col("b_minutes").isNotNull())
-    w = Window.partitionBy("game_date").orderBy(F.col("gap").desc(), F.col("player"))
-    return (
+    scored = (
         pair.withColumn("mean_minutes", round_half_even((F.col("a_minutes") + F.col("b_minutes")) / F.lit(2.0), 0))
         .withColumn("gap", F.abs(F.col("a_minutes") - F.col("b_minutes")))
-        .withColumn("rank", F.row_number().over(w))
-        .select("game_date", "player", "a_minutes", "b_minutes", "mean_minutes", "gap", "rank")
+        .select("game_date", "player", "a_minutes", "b_minutes", "mean_minutes", "gap")
     )
+    return rank_rows(scored, [F.col("gap").desc(), F.col("player")], within=["game_date"])
 
 
 def vendor_value(minutes_feeds: DataFrame, name_aliases: DataFrame, dk_salaries: DataFrame) -> DataFrame:

@@ -9,11 +9,12 @@ players or teams, never by the size of the history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions.numeric import safe_ratio
 from courtside.functions.scoring import value_per_1000
+from courtside.operators.common import rank_rows
 
 SLATE_COLUMNS = [
     "player", "pos", "team", "opp", "team_fp_ratio", "team_fp_model", "dk_salary", "fd_salary",
@@ -92,7 +93,6 @@ def blend(df: DataFrame, model_col: str = "model_fp", vendor_col: str = "vendor_
 
 
 def ranked(df: DataFrame, by: str = "blend_value") -> DataFrame:
-    """A rank column: by descending, nulls last, then player. The sheet is a
-    single day's slate, so the global window is bounded by its size."""
-    w = Window.orderBy(F.col(by).desc_nulls_last(), F.col("player"))
-    return df.withColumn("rank", F.row_number().over(w))
+    """A rank column: by descending, nulls last, then player. Numbered with a
+    distributed sort, since a day's slate grows with the archive."""
+    return rank_rows(df, [F.col(by).desc_nulls_last(), F.col("player")])

@@ -24,7 +24,10 @@ def test_season_filter_reaches_the_scan(spark, data_root):
     assert "PushedFilters: [IsNotNull(game_date), GreaterThanOrEqual(game_date" in plan
 
 
-def test_ingest_shuffles_box_lines_once(spark, data_root):
+def test_ingest_collapses_copies_before_its_shuffles(spark, data_root):
+    """Box lines cross the network twice: once as the partially aggregated
+    de-duplication (copies collapse on the map side first), once clustered by
+    team and game for the team sums; the team totals reuse that clustering."""
     folder = os.path.join(data_root, "sf0.001")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(10 * 1024 * 1024))
@@ -32,5 +35,14 @@ def test_ingest_shuffles_box_lines_once(spark, data_root):
         plan = _plan(jobs.ingest_team_offense(spark, folder))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert plan.count("hashpartitioning(game_id") == 1
+    assert plan.count("hashpartitioning(game_id") == 2
+    assert "partial_max_by" in plan
     assert "hashpartitioning(team" not in plan
+
+
+def test_rank_numbering_uses_no_row_number_window(spark, data_root):
+    """Ranks within a date come from a distributed sort, not from a window
+    task per date."""
+    folder = os.path.join(data_root, "sf0.001")
+    for job in (jobs.feed_disagreement, jobs.vendor_projections):
+        assert "row_number()" not in _plan(job(spark, folder))
