@@ -9,6 +9,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Inputs that grow with the archive. Each is spread over the cluster's cores
 # when its files come in fewer splits than there are cores (see ``spread``).
@@ -26,14 +27,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over the cluster's cores when its files give fewer
-    splits than cores (one large unsplittable file); the per-row parsing and
-    key cleaning that follow then run in parallel. A scan that already has
-    enough splits, as a large archive has, is left as it is. Counting the
-    splits plans the scan only; it runs no job."""
+    """Hash-partition a scan over the cluster's cores when its files give
+    fewer splits than cores (one large unsplittable file); the per-row parsing
+    and key cleaning that follow then run in parallel. The hash covers every
+    column, so rows spread evenly and only exact copies stay together, and it
+    needs no sort, unlike a round-robin repartition, which sorts each input
+    partition first to stay deterministic. A scan that already has enough
+    splits, as a large archive has, is left as it is. Counting the splits
+    plans the scan only; it runs no job."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, *[F.col(c) for c in df.columns])
     return df
 
 
