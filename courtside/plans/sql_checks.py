@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the jobs return, written
+"""SQL statements (DuckDB dialect) of what the jobs return, written
 independently of the Spark plans and run over the same input tables
 registered as views under their own names. Tests compare each job with its
 statement; the statements are built from the shared fragments below.
@@ -496,7 +496,7 @@ FROM per_url GROUP BY source, game_date"""
 
 
 def all_statements() -> dict[str, str]:
-    """Job name -> reference statement, for every job with one."""
+    """Job name -> SQL statement of its result, for every job with one."""
     return {
         "ingest_player_games": PLAYER_GAMES_SQL,
         "ingest_team_offense": TEAM_OFFENSE_SQL,
