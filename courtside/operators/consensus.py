@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from courtside.functions.numeric import round_half_even
 from courtside.functions.scoring import value_per_1000
-from courtside.operators.common import rank_rows
+from courtside.operators.common import rank_rows, with_levels
 from courtside.operators.keys import with_player_key
 
 # The three projected-minutes feeds. When one has no rows on a date, an empty
@@ -61,6 +61,45 @@ def fill_empty_feeds(latest: DataFrame) -> DataFrame:
     return latest.unionByName(donated)
 
 
+def feed_coverage(latest: DataFrame, priced: DataFrame) -> DataFrame:
+    """Per date with main-site prices and per minutes feed: how many priced
+    players the day has, how many players the feed lists with minutes, how
+    many of the priced players it covers, and which feed stands in for it
+    when it has no rows that day (the rule of ``fill_empty_feeds``).
+
+    ``latest`` holds the latest row per (source, date, player key) and
+    ``priced`` one row per (date, player key). Every count is a grouped
+    aggregate; the three feeds form a fixed grid per date."""
+    listed = latest.where(F.col("minutes").isNotNull()).select("source", "game_date", "player")
+    priced_keys = priced.select("game_date", "player")
+    covered = listed.join(priced_keys, ["game_date", "player"], "inner").groupBy("game_date", "source").agg(
+        F.count(F.lit(1)).alias("covered_players"))
+    feed_rows = listed.groupBy("game_date", "source").agg(F.count(F.lit(1)).alias("feed_players"))
+    any_rows = latest.groupBy("game_date").agg(
+        *[F.max((F.col("source") == s).cast("int")).alias(f"has_{s}") for s in FEEDS])
+    dates = priced_keys.groupBy("game_date").agg(F.count(F.lit(1)).alias("priced_players"))
+    grid = with_levels(dates, {"source": list(FEEDS)})
+    out = (
+        grid.join(feed_rows, ["game_date", "source"], "left")
+        .join(covered, ["game_date", "source"], "left")
+        .join(any_rows, "game_date", "left")
+    )
+    has = {s: F.coalesce(F.col(f"has_{s}"), F.lit(0)) == 1 for s in FEEDS}
+    stand_in = (
+        F.when((F.col("source") == "dc") & ~has["dc"] & has["nf"], F.lit("nf"))
+        .when((F.col("source") == "nf") & ~has["nf"] & has["dc"], F.lit("dc"))
+        .when((F.col("source") == "sl") & ~has["sl"] & has["dc"], F.lit("dc"))
+        .when((F.col("source") == "sl") & ~has["sl"] & has["nf"], F.lit("nf"))
+    )
+    return out.select(
+        "game_date", "source", "priced_players",
+        F.coalesce(F.col("feed_players"), F.lit(0)).alias("feed_players"),
+        F.coalesce(F.col("covered_players"), F.lit(0)).alias("covered_players"),
+        (F.coalesce(F.col("covered_players"), F.lit(0)) / F.col("priced_players")).alias("coverage"),
+        stand_in.alias("stand_in"),
+    )
+
+
 def minutes_consensus(minutes_feeds: DataFrame, name_aliases: DataFrame, missing: str = "zero") -> DataFrame:
     """Per date and player: each feed's minutes (0 when absent or null), their
     mean (mp) and minimum (mp_low). With ``missing='skip'`` absent feeds are

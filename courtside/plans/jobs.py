@@ -109,6 +109,15 @@ def feed_disagreement(spark: SparkSession, folder: str, a: str = "dc", b: str =
     return consensus.feed_disagreement(arc.inputs.minutes_feeds, arc.inputs.name_aliases, a, b)
 
 
+def minutes_feed_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per priced date and minutes feed: priced players, players the feed
+    lists, priced players it covers, and the feed standing in when it is
+    empty, so a failed feed is seen before the consensus hides it."""
+    a = Archive(spark, folder)
+    latest = consensus.latest_feed_rows(a.inputs.minutes_feeds, a.inputs.name_aliases)
+    return consensus.feed_coverage(latest, a.dk_salaries)
+
+
 def vendor_projections(spark: SparkSession, folder: str) -> DataFrame:
     """Vendor sheets with canonical keys, ranked by projection within a date."""
     i = Archive(spark, folder).inputs
