@@ -7,6 +7,7 @@ that uses them, and the sheet is rebuilt from the same as_of features.
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from courtside.operators import consensus, facts, form, lines, models, pricing, ratings, sampling, slate
 from courtside.operators.models import PLAYER_FEATURES, TEAM_FEATURES
 from courtside.plans.archive import Archive
-from courtside.sources.sinks import materialize
+from courtside.sources.sinks import materialize, new_run_folder, stored_table
 
 
 class Day:
@@ -232,15 +233,21 @@ def team_projection_model(spark: SparkSession, folder: str, as_of=None) -> DataF
     return _day(spark, folder, as_of).team_model_projection
 
 
-def training_set(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
-    """Player-game rows with the player model's season features."""
-    return _day(spark, folder, as_of).training_set
+def training_set(spark: SparkSession, folder: str, as_of=None, store: str | None = None) -> DataFrame:
+    """Player-game rows with the player model's season features, written as a
+    table at ``store`` (default: a fresh run folder). Returns the stored rows."""
+    return stored_table(_day(spark, folder, as_of).training_set, store or new_run_folder(spark, "training_set"))
 
 
-def player_model_fit(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
-    """Coefficients of the pooled player model, one row per term."""
-    d = _day(spark, folder, as_of)
-    return d.player_model.coefficient_table(spark)
+def player_model_fit(spark: SparkSession, folder: str, as_of=None, store: str | None = None) -> DataFrame:
+    """Coefficients of the pooled player model, one row per term. The fitted
+    MLlib pipeline is saved under ``store``/model and the coefficient table
+    under ``store``/coefficients (default: a fresh run folder); returns the
+    stored coefficient table."""
+    store = store or new_run_folder(spark, "player_model")
+    model = _day(spark, folder, as_of).player_model
+    model.save(os.path.join(store, "model"))
+    return stored_table(model.coefficient_table(spark), os.path.join(store, "coefficients"))
 
 
 def sampled_value(spark: SparkSession, folder: str, as_of=None, trials: int = 1000, seed: int = 7) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from courtside.operators import consensus, facts, form, keys, lines, pricing, ratings, vendor
 from courtside.operators.facts import PLAYER_GAME_COLUMNS
 from courtside.plans.archive import Archive
+from courtside.sources.sinks import new_run_folder, stored_by_date
 
 
 # -- ingest -----------------------------------------------------------------
@@ -60,9 +61,12 @@ def roster_positions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # -- salaries, lines, minutes -------------------------------------------------
-def salary_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Dated salaries of both sites, one row per site, date and player."""
-    return Archive(spark, folder).salaries
+def salary_history(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Dated salaries of both sites, one row per site, date and player,
+    written partitioned by game_date under ``store`` (default: a fresh run
+    folder in the shared work folder); a re-run replaces only the dates it
+    carries. Returns the stored rows."""
+    return stored_by_date(Archive(spark, folder).salaries, store or new_run_folder(spark, "salaries"))
 
 
 def salary_tiers(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,9 +85,11 @@ def priced_player_games(spark: SparkSession, folder: str) -> DataFrame:
     return Archive(spark, folder).priced_games
 
 
-def latest_game_lines(spark: SparkSession, folder: str, cutoff=None) -> DataFrame:
-    """Latest bookmaker line per team and date (at or before cutoff)."""
-    return Archive(spark, folder).game_lines(cutoff)
+def latest_game_lines(spark: SparkSession, folder: str, cutoff=None, store: str | None = None) -> DataFrame:
+    """Latest bookmaker line per team and date (at or before cutoff), written
+    partitioned by game_date under ``store`` (default: a fresh run folder); a
+    later refresh overwrites the dates it carries. Returns the stored rows."""
+    return stored_by_date(Archive(spark, folder).game_lines(cutoff), store or new_run_folder(spark, "game_lines"))
 
 
 def matchups(spark: SparkSession, folder: str) -> DataFrame:

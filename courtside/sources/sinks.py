@@ -31,6 +31,19 @@ def write_daily(df: DataFrame, path: str, partition_by: str = "game_date") -> No
     )
 
 
+def stored_by_date(df: DataFrame, path: str, partition_by: str = "game_date") -> DataFrame:
+    """Write df partitioned by date (see write_daily) and return the stored
+    rows, read back with df's own schema and column order."""
+    write_daily(df, path, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def stored_table(df: DataFrame, path: str) -> DataFrame:
+    """Overwrite path with df as one table and return the stored rows."""
+    export_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def export_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Overwrite a whole table (a rating table, training set or sheet)."""
     writer = df.write.mode("overwrite")
