@@ -14,23 +14,33 @@ from pyspark.sql import functions as F
 from courtside.operators import consensus, facts, form, keys, lines, pricing, ratings, vendor
 from courtside.operators.facts import PLAYER_GAME_COLUMNS
 from courtside.plans.archive import Archive
+from courtside.plans.refresh import store_fact_tables
 from courtside.sources.sinks import new_run_folder, stored_by_date
 
 
 # -- ingest -----------------------------------------------------------------
-def ingest_player_games(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed, scored, de-duplicated player games with canonical keys."""
-    return Archive(spark, folder).player_games
+def _fact_store(spark: SparkSession, folder: str, store: str | None) -> dict[str, DataFrame]:
+    return store_fact_tables(spark, folder, store or new_run_folder(spark, "facts"))
 
 
-def ingest_team_offense(spark: SparkSession, folder: str) -> DataFrame:
-    """Per team and game: offensive totals, possessions, team fantasy points."""
-    return Archive(spark, folder).team_offense
+def ingest_player_games(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Typed, scored, de-duplicated player games with canonical keys. The
+    fact tables and the quarantined lines are written partitioned by
+    game_date under ``store`` (default: a fresh run folder); returns the
+    stored player games."""
+    return _fact_store(spark, folder, store)["player_games"]
 
 
-def ingest_team_defense(spark: SparkSession, folder: str) -> DataFrame:
-    """Per team and game: the opponent's offensive totals (what was allowed)."""
-    return Archive(spark, folder).team_defense
+def ingest_team_offense(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Per team and game: offensive totals, possessions, team fantasy points;
+    stored with the other fact tables (see ingest_player_games)."""
+    return _fact_store(spark, folder, store)["team_offense"]
+
+
+def ingest_team_defense(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Per team and game: the opponent's offensive totals (what was allowed);
+    stored with the other fact tables (see ingest_player_games)."""
+    return _fact_store(spark, folder, store)["team_defense"]
 
 
 def box_line_rejects(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ import os
 import re
 
 from courtside.plans import daily, jobs
+from courtside.plans.archive import Archive
 
 
 def _plan(df):
@@ -13,8 +14,10 @@ def _plan(df):
 
 def test_no_python_udfs_in_daily_jobs(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
-    for job in (jobs.ingest_player_games, jobs.defense_allowances, jobs.minutes_consensus, daily.build_slate):
-        plan = _plan(job(spark, folder))
+    frames = [Archive(spark, folder).player_games] + [
+        job(spark, folder) for job in (jobs.defense_allowances, jobs.minutes_consensus, daily.build_slate)]
+    for frame in frames:
+        plan = _plan(frame)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "CartesianProduct" not in plan
 
@@ -38,7 +41,7 @@ def test_ingest_collapses_copies_before_its_shuffles(spark, data_root):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(10 * 1024 * 1024))
     try:
-        plan = _plan(jobs.ingest_team_offense(spark, folder))
+        plan = _plan(Archive(spark, folder).team_offense)
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan.count("hashpartitioning(game_id") == 2 + spread
