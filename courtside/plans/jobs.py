@@ -15,32 +15,34 @@ from courtside.operators import consensus, facts, form, keys, lines, pricing, ra
 from courtside.operators.facts import PLAYER_GAME_COLUMNS
 from courtside.plans.archive import Archive
 from courtside.plans.refresh import store_fact_tables
-from courtside.sources.sinks import new_run_folder, stored_by_date
+from courtside.sources.sinks import stored_by_date
 
 
 # -- ingest -----------------------------------------------------------------
-def _fact_store(spark: SparkSession, folder: str, store: str | None) -> dict[str, DataFrame]:
-    return store_fact_tables(spark, folder, store or new_run_folder(spark, "facts"))
-
-
 def ingest_player_games(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """Typed, scored, de-duplicated player games with canonical keys. The
-    fact tables and the quarantined lines are written partitioned by
-    game_date under ``store`` (default: a fresh run folder); returns the
-    stored player games."""
-    return _fact_store(spark, folder, store)["player_games"]
+    """Typed, scored, de-duplicated player games with canonical keys. With
+    ``store``, the fact tables and the quarantined lines are written there
+    partitioned by game_date (see ``refresh.store_fact_tables``) and the
+    stored player games are returned."""
+    if store:
+        return store_fact_tables(spark, folder, store)["player_games"]
+    return Archive(spark, folder).player_games
 
 
 def ingest_team_offense(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Per team and game: offensive totals, possessions, team fantasy points;
-    stored with the other fact tables (see ingest_player_games)."""
-    return _fact_store(spark, folder, store)["team_offense"]
+    with ``store``, written with the other fact tables."""
+    if store:
+        return store_fact_tables(spark, folder, store)["team_offense"]
+    return Archive(spark, folder).team_offense
 
 
 def ingest_team_defense(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Per team and game: the opponent's offensive totals (what was allowed);
-    stored with the other fact tables (see ingest_player_games)."""
-    return _fact_store(spark, folder, store)["team_defense"]
+    with ``store``, written with the other fact tables."""
+    if store:
+        return store_fact_tables(spark, folder, store)["team_defense"]
+    return Archive(spark, folder).team_defense
 
 
 def box_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,11 +74,11 @@ def roster_positions(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- salaries, lines, minutes -------------------------------------------------
 def salary_history(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """Dated salaries of both sites, one row per site, date and player,
-    written partitioned by game_date under ``store`` (default: a fresh run
-    folder in the shared work folder); a re-run replaces only the dates it
-    carries. Returns the stored rows."""
-    return stored_by_date(Archive(spark, folder).salaries, store or new_run_folder(spark, "salaries"))
+    """Dated salaries of both sites, one row per site, date and player. With
+    ``store`` they are written there partitioned by game_date (a re-run
+    replaces only the dates it carries) and the stored rows are returned."""
+    salaries = Archive(spark, folder).salaries
+    return stored_by_date(salaries, store) if store else salaries
 
 
 def salary_tiers(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,10 +98,11 @@ def priced_player_games(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_game_lines(spark: SparkSession, folder: str, cutoff=None, store: str | None = None) -> DataFrame:
-    """Latest bookmaker line per team and date (at or before cutoff), written
-    partitioned by game_date under ``store`` (default: a fresh run folder); a
-    later refresh overwrites the dates it carries. Returns the stored rows."""
-    return stored_by_date(Archive(spark, folder).game_lines(cutoff), store or new_run_folder(spark, "game_lines"))
+    """Latest bookmaker line per team and date (at or before cutoff). With
+    ``store`` they are written there partitioned by game_date (a later
+    refresh overwrites the dates it carries) and the stored rows returned."""
+    game_lines = Archive(spark, folder).game_lines(cutoff)
+    return stored_by_date(game_lines, store) if store else game_lines
 
 
 def matchups(spark: SparkSession, folder: str) -> DataFrame:
