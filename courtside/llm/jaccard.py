@@ -10,9 +10,11 @@ To know frequencies without counting every n-gram of the corpus, the orders star
 is low: a share of all n-grams a little larger than the longest prefix. The frequencies of these are
 exact, and a document that has too few of them adds its next ones by hash, so no pair is lost.
 
-Texts with equal sets are joined as one. An n-gram in many prefixes doesn't emit all pairs at once:
-each document is first compared with the one of fewest rare n-grams, and only documents that are then
-still in different groups are compared with each other.
+Texts with equal sets are joined as one. N-grams in at most SHORT prefixes give their pairs at once. The
+documents under more common ones are joined a second time, among themselves, with all of their n-grams
+counted; passages that many of them share then no longer reach the prefixes. What still meets in large
+numbers is mostly alike, so each document is first compared with the one of fewest rare n-grams, and only
+documents that are then still in different groups are compared with each other.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from pyspark.sql import functions as F
 from courtside.llm.common import read_table, stored, text_rows
 from courtside.llm.components import components
 
+SHORT = 24
 _MIX = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 
 
@@ -56,9 +59,10 @@ def prefix_length(size: int, percent: int) -> int:
     return size + (-percent * size // 100) + 1
 
 
-def _sketches(batches, n: int, percent: int):
-    """Per document the size of its set, a fingerprint of it, and the n-grams its prefix is taken from."""
-    low = int((1 << 63) * min(1.0, 1.3 * (100 - percent) / 100))
+def _sketches(batches, n: int, percent: int, share: float):
+    """Per document the size of its set, a fingerprint of it, and the n-grams its prefix is taken from:
+    this share of all by hash."""
+    low = min((1 << 63) - 1, int((1 << 63) * share))
     for batch in batches:
         sets = [hashes(text, n) for text in batch["text"].to_pylist()]
         first = [h[: max(prefix_length(len(h), percent), int(np.searchsorted(h, low)))] if len(h) else h for h in sets]
@@ -92,46 +96,63 @@ def _verified(pairs: DataFrame, prefixes: DataFrame, texts: DataFrame, n: int, p
     return stored(both.mapInArrow(partial(_linked, n=n, percent=percent), "a long, b long"), "links")
 
 
+def _sketched(texts: DataFrame, n: int, percent: int, share: float) -> DataFrame:
+    work = partial(_sketches, n=n, percent=percent, share=share)
+    return texts.mapInArrow(work, "doc_id long, n_shingles long, fingerprint binary, first array<long>")
+
+
+def _prefixes(sketches: DataFrame, percent: int) -> DataFrame:
+    """Per document its prefix n-grams under either order, as far as other documents have them too, and how
+    many of its n-grams no other has (rare)."""
+    grams = stored(sketches.select("doc_id", "n_shingles", F.size("first").alias("n_first"), F.explode("first").alias("gram")), "grams")
+    shared = grams.groupBy("gram").count().where("count > 1").select("gram", F.floor(F.log2("count")).alias("often"))
+    of_doc = Window.partitionBy("doc_id")
+    left = F.expr(f"n_shingles - CAST(ceil({percent} * n_shingles / 100) AS LONG) + 1") - F.col("rare")
+    ranked = (
+        grams.join(shared, "gram").withColumn("rare", F.col("n_first") - F.count("*").over(of_doc))  # these come first in both orders
+        .withColumn("place", F.row_number().over(of_doc.orderBy("often", "gram")))
+        .withColumn("place_2", F.row_number().over(of_doc.orderBy("often", F.desc("gram")))))
+    return stored(ranked.where(F.least("place", "place_2") <= left).groupBy("doc_id", "n_shingles", "rare").agg(
+        F.collect_list(F.when(F.col("place") <= left, F.col("gram"))).alias("grams"), F.collect_list(F.when(F.col("place_2") <= left, F.col("gram"))).alias("second")), "prefixes")
+
+
+def _meeting(postings: DataFrame, percent: int) -> DataFrame:
+    """The pairs of documents, of different parts, under the same n-gram, that may be similar: what no
+    other document has, the two can't have in common."""
+    side = lambda x: postings.select("gram", F.col("doc_id").alias(x), F.col("part").alias(f"part_{x}"), F.col("n_shingles").alias(f"n_{x}"), (F.col("n_shingles") - F.col("rare")).alias(f"common_{x}"))
+    enough = f"(100 + {percent}) * least(common_a, common_b) >= {percent} * (n_a + n_b)"
+    return side("a").join(side("b"), "gram").where(f"a < b AND part_a != part_b AND {enough}").select("a", "b").distinct()
+
+
 def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Return per document doc_id, n_shingles (size of its set of word n-grams) and component_id (the
     smallest doc_id that links reach). Documents link when the common n-grams of their sets are at least
-    percent of all n-grams of both. Words are lower-cased in A-Z.
+    percent of all n-grams of both. Words are lower-cased in A-Z. doc_id names a document: rows that
+    repeat it with the same text come back as often as they occur.
 
     A null or empty text has no n-gram and links with nothing. A text of fewer than n words is one n-gram.
-    Repeated rows come back as often as they occur; rows with the same doc_id but other texts are each
-    compared, and take the group of either. An empty table gives an empty one."""
+    An empty table gives an empty one."""
     texts = text_rows(docs)
-    sketches = stored(texts.mapInArrow(partial(_sketches, n=n, percent=percent), "doc_id long, n_shingles long, fingerprint binary, first array<long>"), "sketches")
+    sketches = stored(_sketched(texts, n, percent, 1.3 * (100 - percent) / 100), "sketches")
     kept = sketches.where("n_shingles > 0").groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
-    alike = kept.withColumnRenamed("doc_id", "same")
-
-    one_each = sketches.join(kept, ["fingerprint", "doc_id"]).dropDuplicates(["doc_id"]).select("doc_id", "n_shingles", F.size("first").alias("n_first"), F.explode("first").alias("gram"))
-    one_each = stored(one_each, "first-grams")
-    shared = one_each.groupBy("gram").count().where("count > 1").select("gram", F.floor(F.log2("count")).alias("often"))
-    of_doc = Window.partitionBy("doc_id")
-    rare = F.col("n_first") - F.count("*").over(of_doc)  # those in no other prefix come first in both orders
-    left = F.expr(f"n_shingles - CAST(ceil({percent} * n_shingles / 100) AS LONG) + 1") - F.col("rare")
-    grams = (
-        one_each.join(shared, "gram").withColumn("rare", rare)
-        .withColumn("place", F.row_number().over(of_doc.orderBy("often", "gram")))
-        .withColumn("place_2", F.row_number().over(of_doc.orderBy("often", F.desc("gram"))))
-        .where((F.least("place", "place_2") <= left)).withColumn("in_first", F.col("place") <= left).withColumn("in_second", F.col("place_2") <= left))
-    prefixes = stored(grams.groupBy("doc_id", "n_shingles", "rare").agg(
-        F.collect_list(F.when(F.col("in_first"), F.col("gram"))).alias("grams"), F.collect_list(F.when(F.col("in_second"), F.col("gram"))).alias("second")), "prefixes")
-
-    postings = prefixes.select("doc_id", "rare", F.explode("grams").alias("gram"))
+    prefixes = _prefixes(sketches.join(kept, ["fingerprint", "doc_id"]).dropDuplicates(["doc_id"]), percent)
+    postings = prefixes.select("doc_id", "n_shingles", "rare", F.col("doc_id").alias("part"), F.explode("grams").alias("gram"))
+    sizes = postings.groupBy("gram").count()
+    links = _verified(_meeting(postings.join(sizes.where(f"count <= {SHORT}"), "gram"), percent), prefixes, texts, n, percent)
+
+    crowded = stored(postings.join(sizes.where(f"count > {SHORT}"), "gram").select("doc_id").distinct(), "crowded")
+    prefixes = _prefixes(_sketched(texts.join(crowded, "doc_id").dropDuplicates(["doc_id"]), n, percent, 1.0), percent)
+    postings = prefixes.select("doc_id", "n_shingles", "rare", F.explode("grams").alias("gram"))
     centre = postings.groupBy("gram").agg(F.min(F.struct("rare", "doc_id")).alias("centre")).select("gram", F.col("centre.doc_id").alias("a"))
     star = postings.join(centre, "gram").where("a != doc_id").select("a", F.col("doc_id").alias("b")).distinct()
-    links = _verified(star, prefixes, texts, n, percent)
+    links = links.unionByName(_verified(star, prefixes, texts, n, percent))
 
-    groups = components(links)
-    placed = postings.select("doc_id", "gram").join(groups.withColumnRenamed("key", "doc_id"), "doc_id", "left").select("gram", "doc_id", F.coalesce("component", "doc_id").alias("part"))
-    open_grams = placed.groupBy("gram").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x != y").select("gram")
-    placed = stored(placed.join(open_grams, "gram"), "open-postings")
-    other = placed.select("gram", F.col("doc_id").alias("b"), F.col("part").alias("part_b"))
-    rest = placed.withColumnRenamed("doc_id", "a").join(other, "gram").where("a < b AND part != part_b").select("a", "b").distinct()
-    links = links.unionByName(_verified(rest.join(star, ["a", "b"], "left_anti"), prefixes, texts, n, percent))
+    groups = components(links).withColumnRenamed("key", "doc_id")
+    placed = postings.join(groups, "doc_id", "left").select("gram", "doc_id", "n_shingles", "rare", F.coalesce("component", "doc_id").alias("part"))
+    apart = placed.groupBy("gram").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x != y").select("gram")
+    links = links.unionByName(_verified(_meeting(stored(placed.join(apart, "gram"), "apart"), percent), prefixes, texts, n, percent))
 
+    alike = kept.withColumnRenamed("doc_id", "same")
     groups = components(links).select(F.col("key").alias("same"), "component")
     rows = sketches.select("doc_id", "n_shingles", "fingerprint").join(alike, "fingerprint", "left").join(groups, "same", "left")
     return rows.select("doc_id", "n_shingles", F.coalesce("component", "same", "doc_id").alias("component_id"))
