@@ -113,13 +113,13 @@ def _prefixes(sketches: DataFrame, percent: int) -> DataFrame:
         .withColumn("place", F.row_number().over(of_doc.orderBy("often", "gram")))
         .withColumn("place_2", F.row_number().over(of_doc.orderBy("often", F.desc("gram")))))
     return stored(ranked.where(F.least("place", "place_2") <= left).groupBy("doc_id", "n_shingles", "rare").agg(
-        F.collect_list(F.when(F.col("place") <= left, F.col("gram"))).alias("grams"), F.collect_list(F.when(F.col("place_2") <= left, F.col("gram"))).alias("second")), "prefixes")
+        F.collect_list(F.when(F.col("place") <= left, F.struct("gram", (F.col("rare") + F.col("place")).alias("at")))).alias("grams"), F.collect_list(F.when(F.col("place_2") <= left, F.col("gram"))).alias("second")), "prefixes")
 
 
 def _meeting(postings: DataFrame, percent: int) -> DataFrame:
-    """The pairs of documents, of different parts, under the same n-gram, that may be similar: what no
-    other document has, the two can't have in common."""
-    side = lambda x: postings.select("gram", F.col("doc_id").alias(x), F.col("part").alias(f"part_{x}"), F.col("n_shingles").alias(f"n_{x}"), (F.col("n_shingles") - F.col("rare")).alias(f"common_{x}"))
+    """The pairs of documents, of different parts, under the same n-gram, that may be similar. The first
+    n-gram they share has a place (at) in the order of each; what comes before it, they don't share."""
+    side = lambda x: postings.select("gram", F.col("doc_id").alias(x), F.col("part").alias(f"part_{x}"), F.col("n_shingles").alias(f"n_{x}"), (F.col("n_shingles") - F.col("at") + 1).alias(f"common_{x}"))
     enough = f"(100 + {percent}) * least(common_a, common_b) >= {percent} * (n_a + n_b)"
     return side("a").join(side("b"), "gram").where(f"a < b AND part_a != part_b AND {enough}").select("a", "b").distinct()
 
@@ -136,19 +136,19 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     sketches = stored(_sketched(texts, n, percent, 1.3 * (100 - percent) / 100), "sketches")
     kept = sketches.where("n_shingles > 0").groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
     prefixes = _prefixes(sketches.join(kept, ["fingerprint", "doc_id"]).dropDuplicates(["doc_id"]), percent)
-    postings = prefixes.select("doc_id", "n_shingles", "rare", F.col("doc_id").alias("part"), F.explode("grams").alias("gram"))
+    postings = prefixes.select("doc_id", "n_shingles", F.col("doc_id").alias("part"), F.inline("grams"))
     sizes = postings.groupBy("gram").count()
     links = _verified(_meeting(postings.join(sizes.where(f"count <= {SHORT}"), "gram"), percent), prefixes, texts, n, percent)
 
     crowded = stored(postings.join(sizes.where(f"count > {SHORT}"), "gram").select("doc_id").distinct(), "crowded")
     prefixes = _prefixes(_sketched(texts.join(crowded, "doc_id").dropDuplicates(["doc_id"]), n, percent, 1.0), percent)
-    postings = prefixes.select("doc_id", "n_shingles", "rare", F.explode("grams").alias("gram"))
+    postings = prefixes.select("doc_id", "n_shingles", "rare", F.inline("grams"))
     centre = postings.groupBy("gram").agg(F.min(F.struct("rare", "doc_id")).alias("centre")).select("gram", F.col("centre.doc_id").alias("a"))
     star = postings.join(centre, "gram").where("a != doc_id").select("a", F.col("doc_id").alias("b")).distinct()
     links = links.unionByName(_verified(star, prefixes, texts, n, percent))
 
     groups = components(links).withColumnRenamed("key", "doc_id")
-    placed = postings.join(groups, "doc_id", "left").select("gram", "doc_id", "n_shingles", "rare", F.coalesce("component", "doc_id").alias("part"))
+    placed = postings.join(groups, "doc_id", "left").select("gram", "doc_id", "n_shingles", "at", F.coalesce("component", "doc_id").alias("part"))
     apart = placed.groupBy("gram").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x != y").select("gram")
     links = links.unionByName(_verified(_meeting(stored(placed.join(apart, "gram"), "apart"), percent), prefixes, texts, n, percent))
 
