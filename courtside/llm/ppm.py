@@ -27,7 +27,7 @@ from courtside.llm.common import in_chunks, read_table, stored, text_rows
 ORDER = 5
 END = b"\n"
 CHUNK_BYTES = 16 << 20
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 2 << 20
 
 
 def _mask(n_bytes: int) -> int:
@@ -186,23 +186,23 @@ def score_texts(docs: DataFrame, held_out: str = "held_out", chunk_bytes: int =
     answers = words.select("chunk", "word", F.lit(None).cast("long").alias("gram"), F.col("n").cast("double").alias("value")).unionByName(
         found.select("chunk", "gram").join(model, "gram").select("chunk", F.lit(None).cast("binary").alias("word"), "gram", F.col("log_p").alias("value")))
 
+    schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+
     def score(texts: pa.Table, asked: pa.Table) -> pa.Table:
         is_word = pc.is_valid(asked["word"])
         own = asked.filter(is_word)
         count = dict(zip(own["word"].to_pylist(), own["value"].to_pylist()))
-        base = {w: float(np.log10((c + 1) / (n_train + n_distinct + 1))) for w, c in count.items()}
         own = asked.filter(pc.invert(is_word))
         order = np.argsort(keys := own["gram"].to_numpy())
         keys, values = keys[order], own["value"].to_numpy()[order]
-        all_texts = texts["text"].to_pylist()
-        tokens = [[*t.encode().lower().split(), END] for t in all_texts]
+        all_texts, tokens = texts["text"].to_pylist(), []
+        for text in all_texts:
+            c = np.array([*map(count.__getitem__, text.encode().lower().split()), count[END]])
+            tokens.append((len(c), int((c > 0).sum()), n_train, float(np.log10((c + 1) / (n_train + n_distinct + 1)).sum())))
         scores = [s for g, sizes in _pieces(all_texts) for s in np.add.reduceat(values[np.searchsorted(keys, g)], np.r_[0, np.cumsum(sizes)[:-1]])]
-        return pa.table({
-            "doc_id": texts["doc_id"], "held_out": texts["held_out"], "n_tokens": pa.array(map(len, tokens), pa.int64()),
-            "n_known": pa.array([sum(count[w] > 0 for w in t) for t in tokens], pa.int64()), "train_tokens": pa.array([n_train] * len(tokens), pa.int64()),
-            "base_score": pa.array([sum(map(base.__getitem__, t)) for t in tokens], pa.float64()), "score": pa.array(scores, pa.float64())})
+        columns = [pa.array(x, pa.int64() if i < 3 else pa.float64()) for i, x in enumerate(zip(*tokens))]
+        return pa.table([texts["doc_id"], texts["held_out"], *columns, pa.array(scores, pa.float64())], [c.split()[0] for c in schema.split(", ")])
 
-    schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return rows.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(score, schema)
 
 
