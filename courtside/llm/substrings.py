@@ -6,8 +6,8 @@ documents go through it in chunks:
 1. Find where runs may recur. From the five-word phrases of each run the one of lowest hash is taken as its
    anchor. Equal runs have equal anchors, and neighbouring runs mostly share one, so there are far fewer
    anchors than runs. An anchor that occurs in one document only rules out all runs around it.
-2. Confirm recurring passages: runs with a recurring anchor are counted over the whole corpus, each with the
-   smallest id of a document that has it. Those that a chunk must look for come back to it as words.
+2. Confirm recurring passages: runs with a recurring anchor are looked up over the whole corpus, by a 63-bit
+   hash, for the smallest id of a document that has them. A chunk learns of those it must look for.
 3. Compile the chunk's passages into an Aho-Corasick automaton and stream its documents through it once,
    which locates every occurrence. The automaton reads one character per word, so that a passage has 13
    nodes. Each chunk is a shard with an automaton of its own; a document meets only one.
@@ -64,42 +64,48 @@ def _by_key(keys: list[np.ndarray], ids: list[int]) -> tuple[np.ndarray, np.ndar
     return key[new], doc[new], doc[np.r_[new[1:], True]] if len(key) else doc
 
 
-def _anchor_rows(key: tuple, docs: pa.Table) -> pa.Table:
-    found = [np.unique(anchors(_hashed(t.encode().split()))) for t in docs["text"].to_pylist()]
-    anchor, low, high = _by_key(found, docs["doc_id"].to_pylist())
-    return pa.table({"chunk": pa.array(np.full(len(anchor), key[0].as_py(), np.int32)), "anchor": anchor, "low": low, "high": high})
+def _anchor_rows(batches):
+    """The anchors of each batch, by the chunk of their documents."""
+    for batch in batches:
+        found = [np.unique(anchors(_hashed(t.encode().split()))) for t in batch["text"].to_pylist()]
+        ids, chunks = batch["doc_id"].to_pylist(), np.array(batch["chunk"].to_pylist())
+        for chunk in np.unique(chunks).tolist():
+            own = np.flatnonzero(chunks == chunk)
+            anchor, low, high = _by_key([found[i] for i in own], [ids[i] for i in own])
+            yield pa.RecordBatch.from_pydict({"chunk": pa.array(np.full(len(anchor), chunk, np.int32)), "anchor": anchor, "low": low, "high": high})
+
+
+def _runs(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The hash and the anchor of each run."""
+    hashed = _hashed(words)
+    return _rolled(hashed, RUN).astype(np.int64), anchors(hashed)
+
+
+def _is_in(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values are among known, which is in order."""
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values if len(known) else np.zeros(len(values), bool)
 
 
 def _run_rows(docs: pa.Table, recurring: pa.Table) -> pa.Table:
-    """The runs of a chunk that have a recurring anchor, each once, with its words."""
-    known = np.sort(recurring["anchor"].to_numpy())
-    runs, ids, words_of = [], [], {}
-    for doc_id, text in zip(docs["doc_id"].to_pylist(), docs["text"].to_pylist()):
-        words = text.encode().split()
-        own = anchors(hashed := _hashed(words))
-        if not len(own) or not len(known):
-            continue
-        starts = np.flatnonzero(known[np.minimum(np.searchsorted(known, own), len(known) - 1)] == own)
-        run = _rolled(hashed, RUN).astype(np.int64)[starts]
-        runs.append(run)
-        ids.append(doc_id)
-        for r, at in zip(run.tolist(), starts.tolist()):
-            if r not in words_of:
-                words_of[r] = b" ".join(words[at : at + RUN])
-    run, low, high = _by_key(runs, ids)
-    chunk = docs["chunk"][0].as_py() if docs.num_rows else 0
-    return pa.table({"chunk": pa.array(np.full(len(run), chunk, np.int32)), "passage": pa.array([words_of[r] for r in run.tolist()], pa.binary()), "low": low, "high": high})
+    """The runs of a chunk that have a recurring anchor, each once."""
+    known, runs = np.sort(recurring["anchor"].to_numpy()), []
+    for text in docs["text"].to_pylist():
+        run, anchor = _runs(text.encode().split())
+        runs.append(run[_is_in(anchor, known)])
+    run, low, high = _by_key(runs, docs["doc_id"].to_pylist())
+    return pa.table({"chunk": pa.array(np.full(len(run), docs["chunk"][0].as_py(), np.int32)), "run": run, "low": low, "high": high})
 
 
 class Passages:
     """An automaton over words: each word that a passage has is one character, all others are one more."""
 
-    def __init__(self, passages: list[bytes], first_ids: list[int]):
+    def __init__(self, passages):
+        """passages: pairs of RUN words and the smallest id of a document that has them."""
         self.chars: dict[bytes, str] = {}
         self.find = ahocorasick.Automaton()
-        for passage, first in zip(passages, first_ids):
-            self.find.add_word("".join(map(self._char, passage.split(b" "))), first)
-        if passages:
+        for words, first in passages:
+            self.find.add_word("".join(map(self._char, words)), first)
+        if len(self.find):
             self.find.make_automaton()
 
     def _char(self, word: bytes) -> str:
@@ -119,8 +125,18 @@ class Passages:
         return np.cumsum(change[:-1]) > 0
 
 
+def _passages(texts: list[str], known: dict[int, int]):
+    """The words of each known run, from where the chunk has it first."""
+    hashes, left = np.sort(np.fromiter(known, np.int64, len(known))), dict(known)
+    for text in texts:
+        run, _ = _runs(words := text.encode().split())
+        for at in np.flatnonzero(_is_in(run, hashes)).tolist():
+            if (first := left.pop(int(run[at]), None)) is not None:
+                yield words[at : at + RUN], first
+
+
 def _cleaned(docs: pa.Table, known: pa.Table) -> pa.Table:
-    passages = Passages(known["passage"].to_pylist(), known["first"].to_pylist())
+    passages = Passages(_passages(docs["text"].to_pylist(), dict(zip(known["run"].to_pylist(), known["first"].to_pylist()))))
     rows = []
     for doc_id, text in zip(docs["doc_id"].to_pylist(), docs["text"].to_pylist()):
         words = text.encode().split()
@@ -140,11 +156,11 @@ def remove_repeated_passages(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) ->
     rows = in_chunks(text_rows(docs), "doc_id", "text", chunk_bytes)
     chunks = rows.groupBy("chunk")
     same = Window.partitionBy("anchor")
-    recurring = stored(chunks.applyInArrow(_anchor_rows, "chunk int, anchor long, low long, high long")
-                       .select("chunk", "anchor", F.min("low").over(same).alias("low"), F.max("high").over(same).alias("high")).where("low < high").select("chunk", "anchor"), "anchors")
-    same = Window.partitionBy("passage")
-    passages = stored(chunks.cogroup(recurring.groupBy("chunk")).applyInArrow(_run_rows, "chunk int, passage binary, low long, high long")
-                      .withColumn("first", F.min("low").over(same)).where("first < high").select("chunk", "passage", "first"), "passages")
+    recurring = stored(rows.mapInArrow(_anchor_rows, "chunk int, anchor long, low long, high long")
+                       .select("chunk", "anchor", F.min("low").over(same).alias("low"), F.max("high").over(same).alias("high")).where("low < high").select("chunk", "anchor").distinct(), "anchors")
+    same = Window.partitionBy("run")
+    passages = stored(chunks.cogroup(recurring.groupBy("chunk")).applyInArrow(_run_rows, "chunk int, run long, low long, high long")
+                      .withColumn("first", F.min("low").over(same)).where("first < high").select("chunk", "run", "first"), "passages")
     return chunks.cogroup(passages.groupBy("chunk")).applyInArrow(_cleaned, "doc_id long, n_words long, n_removed long, kept string")
 
 
