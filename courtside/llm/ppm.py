@@ -26,7 +26,7 @@ from courtside.llm.common import in_chunks, read_table, stored, text_rows
 
 ORDER = 5
 END = b"\n"
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 11 << 20
 PIECE_BYTES = 2 << 20
 
 
