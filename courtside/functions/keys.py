@@ -19,10 +19,10 @@ _EXTRA_FOLDS = {"đ": "d", "Đ": "D", "ł": "l", "Ł": "L", "ø": "o", "Ø": "O"
 
 def _latin_fold_table() -> tuple[str, str]:
     """Build the accent-folding table by rule: every Latin letter from U+00C0 to
-    U+024F whose canonical decomposition starts with an ASCII letter folds to
+    U+024F and from U+1E00 to U+1EFF whose canonical decomposition starts with an ASCII letter folds to
     that letter, plus the few letters listed in ``_EXTRA_FOLDS``."""
     src, dst = [], []
-    for code in range(0x00C0, 0x0250):
+    for code in (*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)):
         ch = chr(code)
         base = unicodedata.normalize("NFD", ch)[0]
         if base != ch and base.isascii() and base.isalpha():
@@ -41,7 +41,8 @@ _WS = "[\\s\\u00A0]"
 
 
 def fold_accents(col: Column) -> Column:
-    return F.translate(col, FOLD_FROM, FOLD_TO)
+    """Accented letters as plain ones, whether the accent is part of the letter or a mark after it."""
+    return F.regexp_replace(F.translate(col, FOLD_FROM, FOLD_TO), "[\\u0300-\\u036F]", "")
 
 
 def clean_player_name(col: Column | str) -> Column:

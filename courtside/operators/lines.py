@@ -17,7 +17,7 @@ def latest_game_lines(line_snapshots: DataFrame, name_aliases: DataFrame, cutoff
     An intraday refresh therefore replaces earlier lines of the day."""
     snaps = line_snapshots
     if cutoff is not None:
-        snaps = snaps.where(F.col("fetched_at") <= F.lit(cutoff).cast("timestamp"))
+        snaps = snaps.where(F.col("fetched_at") <= F.lit(str(cutoff)).cast("timestamp"))
     keyed = with_team_keys(snaps, [("team", "team_key"), ("opponent", "opp_key")], name_aliases)
     line = F.struct(
         F.col("opp_key").alias("opp"),

@@ -23,7 +23,7 @@ PLAYER_FEATURES = ("mp", "usg", "fppm", "team_total", "opp_fp_allowance")
 @dataclass
 class FittedModel:
     features: tuple
-    intercept: float
+    intercept: float | None
     coefficients: tuple
     n_rows: int
     pipeline: PipelineModel | None = None
@@ -32,14 +32,16 @@ class FittedModel:
         return df.withColumn(out, self.expression())
 
     def expression(self) -> Column:
+        if self.intercept is None:
+            return F.lit(None).cast("double")
         expr = F.lit(self.intercept)
         for name, b in zip(self.features, self.coefficients):
             expr = expr + F.lit(b) * F.col(name).cast("double")
         return expr
 
     def coefficient_table(self, spark: SparkSession) -> DataFrame:
-        rows = [("intercept", float(self.intercept), int(self.n_rows))]
-        rows += [(f, float(b), int(self.n_rows)) for f, b in zip(self.features, self.coefficients)]
+        rows = [("intercept", self.intercept, self.n_rows)]
+        rows += [(f, b, self.n_rows) for f, b in zip(self.features, self.coefficients)]
         return spark.createDataFrame(rows, "term string, coefficient double, n_rows long")
 
     def save(self, path: str) -> None:
@@ -49,10 +51,13 @@ class FittedModel:
 
 def fit_ols(train: DataFrame, features, label: str = "fp") -> FittedModel:
     """Ordinary least squares with intercept of label on features, over the
-    rows where label and every feature are present."""
+    rows where label and every feature are present. Without such rows, as on a
+    season's first night, coefficients and predictions are null."""
     features = tuple(features)
     cols = [label, *features]
     rows = train.select(*[F.col(c).cast("double").alias(c) for c in cols]).dropna(subset=cols)
+    if rows.isEmpty():
+        return FittedModel(features, None, (None,) * len(features), 0)
     assembler = VectorAssembler(inputCols=list(features), outputCol="__features")
     lr = LinearRegression(
         featuresCol="__features", labelCol=label, fitIntercept=True, regParam=0.0,

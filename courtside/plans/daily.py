@@ -126,7 +126,7 @@ class Day:
         Filtering the date first keeps the daily job to the day's rows."""
         f = self.a.inputs.minutes_feeds.where(F.col("game_date") == F.lit(self.as_of))
         if self.cutoff is not None:
-            f = f.where(F.col("fetched_at") <= F.lit(self.cutoff))
+            f = f.where(F.col("fetched_at") <= F.lit(str(self.cutoff)).cast("timestamp"))
         return f
 
     @cached_property

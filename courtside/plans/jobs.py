@@ -14,35 +14,30 @@ from pyspark.sql import functions as F
 from courtside.operators import consensus, facts, form, keys, lines, pricing, ratings, vendor
 from courtside.operators.facts import PLAYER_GAME_COLUMNS
 from courtside.plans.archive import Archive
-from courtside.plans.refresh import store_fact_tables
-from courtside.sources.sinks import stored_by_date
+from courtside.sources.sinks import archive_store, stored_by_date
 
 
 # -- ingest -----------------------------------------------------------------
 def ingest_player_games(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """Typed, scored, de-duplicated player games with canonical keys. With
-    ``store``, the fact tables and the quarantined lines are written there
-    partitioned by game_date (see ``refresh.store_fact_tables``) and the
-    stored player games are returned."""
-    if store:
-        return store_fact_tables(spark, folder, store)["player_games"]
-    return Archive(spark, folder).player_games
+    """Typed, scored, de-duplicated player games with canonical keys,
+    written by game_date under ``store`` (by default the archive's own, which the
+    nightly replay keeps current) and returned as stored."""
+    path = f"{store or archive_store(spark, folder)}/player_games"
+    return stored_by_date(Archive(spark, folder).player_games, path)
 
 
 def ingest_team_offense(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Per team and game: offensive totals, possessions, team fantasy points;
-    with ``store``, written with the other fact tables."""
-    if store:
-        return store_fact_tables(spark, folder, store)["team_offense"]
-    return Archive(spark, folder).team_offense
+    written by game_date and returned as stored."""
+    path = f"{store or archive_store(spark, folder)}/team_offense"
+    return stored_by_date(Archive(spark, folder).team_offense, path)
 
 
 def ingest_team_defense(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Per team and game: the opponent's offensive totals (what was allowed);
-    with ``store``, written with the other fact tables."""
-    if store:
-        return store_fact_tables(spark, folder, store)["team_defense"]
-    return Archive(spark, folder).team_defense
+    written by game_date and returned as stored."""
+    path = f"{store or archive_store(spark, folder)}/team_defense"
+    return stored_by_date(Archive(spark, folder).team_defense, path)
 
 
 def box_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,11 +69,10 @@ def roster_positions(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- salaries, lines, minutes -------------------------------------------------
 def salary_history(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """Dated salaries of both sites, one row per site, date and player. With
-    ``store`` they are written there partitioned by game_date (a re-run
-    replaces only the dates it carries) and the stored rows are returned."""
-    salaries = Archive(spark, folder).salaries
-    return stored_by_date(salaries, store) if store else salaries
+    """Dated salaries of both sites, one row per site, date and player,
+    written by game_date (a re-run replaces only the dates it carries) and
+    returned as stored."""
+    return stored_by_date(Archive(spark, folder).salaries, store or f"{archive_store(spark, folder)}/salaries")
 
 
 def salary_tiers(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,11 +92,10 @@ def priced_player_games(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_game_lines(spark: SparkSession, folder: str, cutoff=None, store: str | None = None) -> DataFrame:
-    """Latest bookmaker line per team and date (at or before cutoff). With
-    ``store`` they are written there partitioned by game_date (a later
-    refresh overwrites the dates it carries) and the stored rows returned."""
-    game_lines = Archive(spark, folder).game_lines(cutoff)
-    return stored_by_date(game_lines, store) if store else game_lines
+    """Latest bookmaker line per team and date (at or before cutoff),
+    written by game_date (a later refresh overwrites the dates it carries) and
+    returned as stored."""
+    return stored_by_date(Archive(spark, folder).game_lines(cutoff), store or f"{archive_store(spark, folder)}/game_lines")
 
 
 def matchups(spark: SparkSession, folder: str) -> DataFrame:

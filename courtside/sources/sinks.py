@@ -3,6 +3,7 @@ dates they carry, whole-table exports, and the job's shared work folder."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -31,6 +32,30 @@ def write_daily(df: DataFrame, path: str, partition_by: str = "game_date") -> No
     )
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists in whatever storage it names."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(target).isFile()
+
+
+def replace_date(df: DataFrame, path: str, date, partition_by: str = "game_date") -> None:
+    """Make df all that the table at path has for one date; without rows the
+    date is left empty. Other dates stay untouched."""
+    df.drop(partition_by).write.mode("overwrite").parquet(f"{path}/{partition_by}={date}")
+
+
+def archive_store(spark: SparkSession, folder: str) -> str:
+    """The store that all jobs over one archive folder share, so that a later
+    run replaces what an earlier one wrote."""
+    name = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
+    return f"{work_root(spark)}/courtside/archive-{name}"
+
+
 def stored_by_date(df: DataFrame, path: str, partition_by: str = "game_date") -> DataFrame:
     """Write df partitioned by date (see write_daily) and return the stored
     rows, read back with df's own schema and column order."""
@@ -56,10 +81,7 @@ def export_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 def work_root(spark: SparkSession) -> str:
     """The shared folder jobs keep their state in: the cluster's checkpoint
     folder, else the warehouse folder."""
-    root = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir")
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return root
+    return (checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def new_run_folder(spark: SparkSession, name: str) -> str:

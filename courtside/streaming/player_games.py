@@ -19,17 +19,16 @@ from pyspark.sql import functions as F
 
 from courtside.operators.facts import checked_lines, kept_lines, score_player_lines
 from courtside.operators.keys import with_player_key
-from courtside.sources.sinks import ensure_checkpoint_dir, write_daily
+from courtside.sources.sinks import ensure_checkpoint_dir, is_file, path_exists, write_daily
 
 STREAM_COLUMNS = ["game_id", "game_date", "player", "team", "opp", "pos", "pts", "trb", "ast",
                   "mp", "usg", "fp", "fppm"]
 
 
-def _read_table(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
+def _read_table(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """The stored table, or None before the first batch. Any failure to read a
+    table that exists stops the batch, which is then repeated."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else None
 
 
 class PlayerGamesUpsert:
@@ -49,7 +48,7 @@ class PlayerGamesUpsert:
         fresh = with_player_key(fresh, "player", "player_key", self.name_aliases).withColumn("team_key", F.lower("team"))
         dates = fresh.select("game_date").distinct()
         merged = fresh
-        existing = _read_table(spark, self.lines_path)
+        existing = _read_table(spark, self.lines_path, fresh.schema)
         if existing is not None:
             old = existing.join(dates, "game_date", "left_semi").select(*fresh.columns)
             merged = fresh.unionByName(old)
@@ -63,14 +62,16 @@ class PlayerGamesUpsert:
 
 def run_player_games_stream(spark: SparkSession, box_lines_path: str, store: str, checkpoint: str,
                             rosters: DataFrame, position_aliases: DataFrame, name_aliases: DataFrame,
-                            files_per_batch: int = 1) -> None:
-    """Consume every box-line file available at box_lines_path and stop.
-    Restarting with the same store and checkpoint resumes where it stopped."""
+                            files_per_batch: int | None = None) -> None:
+    """Consume every box-line file available at box_lines_path and stop, in
+    one batch unless files_per_batch limits it. Restarting with the same store and checkpoint resumes where it stopped."""
     ensure_checkpoint_dir(spark, os.path.join(store, "_rdd_checkpoints"))
     schema = spark.read.parquet(box_lines_path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     source = box_lines_path
-    if os.path.isfile(box_lines_path):
+    if is_file(spark, box_lines_path):
         # The file source watches folders or glob patterns; a single stored
         # file is watched as a one-file pattern.
         source = box_lines_path[:-1] + "[" + box_lines_path[-1] + "]"
@@ -85,5 +86,11 @@ def run_player_games_stream(spark: SparkSession, box_lines_path: str, store: str
     query.awaitTermination()
 
 
-def stored_player_games(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(store, "player_games")).select(*STREAM_COLUMNS)
+def stored_player_games(spark: SparkSession, store: str, schema=None) -> DataFrame:
+    """The stored player games. With their schema given, a store that has no
+    usable line yet reads as an empty table."""
+    path = os.path.join(store, "player_games")
+    if schema is not None and not path_exists(spark, path):
+        return spark.createDataFrame([], schema).select(*STREAM_COLUMNS)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path).select(*STREAM_COLUMNS)
