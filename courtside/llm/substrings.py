@@ -9,8 +9,8 @@ documents go through it in chunks:
 2. Confirm recurring passages: runs with a recurring anchor are looked up over the whole corpus, by a 63-bit
    hash, for the smallest id of a document that has them. A chunk learns of those it must look for.
 3. Compile the chunk's passages into an Aho-Corasick automaton and stream its documents through it once,
-   which locates every occurrence. The automaton reads one character per word, so that a passage has 13
-   nodes. Each chunk is a shard with an automaton of its own; a document meets only one.
+   which locates every occurrence. The automaton reads three characters per word, whatever its length, so
+   that a node has few branches. Each chunk is a shard with an automaton of its own; a document meets only one.
 """
 
 from __future__ import annotations
@@ -29,8 +29,10 @@ from courtside.llm.common import in_chunks, read_table, stored, text_rows
 RUN = 13
 PHRASE = 5
 CHUNK_BYTES = 8 << 20
-# Characters that stand for words: all but the surrogates, which are no characters of their own.
-FIRST_CHAR, SURROGATES = 1, range(0xD800, 0xE000)
+# A word is written as DIGITS digits of this base, those of each place from characters of their own, so that
+# a passage is found only where words begin. There are numbers for two million words.
+DIGITS, BASE = 3, 128
+OTHER = "\0" * DIGITS
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -97,7 +99,7 @@ def _run_rows(docs: pa.Table, recurring: pa.Table) -> pa.Table:
 
 
 class Passages:
-    """An automaton over words: each word that a passage has is one character, all others are one more."""
+    """An automaton over words: each word that a passage has is a number, all others are alike."""
 
     def __init__(self, passages):
         """passages: pairs of RUN words and the smallest id of a document that has them."""
@@ -110,16 +112,17 @@ class Passages:
 
     def _char(self, word: bytes) -> str:
         if word not in self.chars:
-            code = FIRST_CHAR + len(self.chars)
-            self.chars[word] = chr(code if code < SURROGATES.start else code + len(SURROGATES))
+            number = len(self.chars)
+            self.chars[word] = "".join(chr(1 + place * BASE + number // BASE**place % BASE) for place in range(DIGITS))
         return self.chars[word]
 
     def covered(self, doc_id: int, words: list[bytes]) -> np.ndarray:
         """Which words lie in a passage that a document of a smaller id has."""
         change = np.zeros(len(words) + 1, np.int64)
         if len(self.find):
-            for end, first in self.find.iter("".join([self.chars.get(w, "\0") for w in words])):
+            for end, first in self.find.iter("".join([self.chars.get(w, OTHER) for w in words])):
                 if first < doc_id:
+                    end //= DIGITS
                     change[end - RUN + 1] += 1
                     change[end + 1] -= 1
         return np.cumsum(change[:-1]) > 0
