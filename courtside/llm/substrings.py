@@ -1,6 +1,6 @@
 """Remove passages that an earlier document already has.
 
-A passage is a run of 13 words that starts in documents of different ids. The work has three steps, and
+A passage is made of runs of 13 words that start in documents of different ids. The work has three steps, and
 documents go through it in chunks:
 
 1. Find where runs may recur. From the five-word phrases of each run the one of lowest hash is taken as its
@@ -8,8 +8,8 @@ documents go through it in chunks:
    anchors than runs. An anchor that occurs in one document only rules out all runs around it.
 2. Confirm recurring passages: runs with a recurring anchor are looked up over the whole corpus, by a 63-bit
    hash, for the smallest id of a document that has them. A chunk learns of those it must look for.
-3. Compile the chunk's passages into an Aho-Corasick automaton and stream its documents through it once,
-   which locates every occurrence. The automaton reads three characters per word, whatever its length, so
+3. Join the chunk's recurring runs to passages as long as possible, compile these into an Aho-Corasick automaton
+   and stream the documents through it once, which locates every occurrence. The automaton reads three characters per word, whatever its length, so
    that a node has few branches. Each chunk is a shard with an automaton of its own; a document meets only one.
 """
 
@@ -102,11 +102,11 @@ class Passages:
     """An automaton over words: each word that a passage has is a number, all others are alike."""
 
     def __init__(self, passages):
-        """passages: pairs of RUN words and the smallest id of a document that has them."""
+        """passages: pairs of words and the smallest id of a document that has them."""
         self.chars: dict[bytes, str] = {}
         self.find = ahocorasick.Automaton()
         for words, first in passages:
-            self.find.add_word("".join(map(self._char, words)), first)
+            self.find.add_word("".join(map(self._char, words)), (len(words), first))
         if len(self.find):
             self.find.make_automaton()
 
@@ -120,28 +120,59 @@ class Passages:
         """Which words lie in a passage that a document of a smaller id has."""
         change = np.zeros(len(words) + 1, np.int64)
         if len(self.find):
-            for end, first in self.find.iter("".join([self.chars.get(w, OTHER) for w in words])):
+            for end, (length, first) in self.find.iter("".join([self.chars.get(w, OTHER) for w in words])):
                 if first < doc_id:
                     end //= DIGITS
-                    change[end - RUN + 1] += 1
+                    change[end - length + 1] += 1
                     change[end + 1] -= 1
         return np.cumsum(change[:-1]) > 0
 
 
-def _passages(texts: list[str], known: dict[int, int]):
-    """The words of each known run, from where the chunk has it first."""
-    hashes, left = np.sort(np.fromiter(known, np.int64, len(known))), dict(known)
+def _only(at: np.ndarray, beside: np.ndarray, n: int) -> np.ndarray:
+    """For each of n runs the run that is beside it at all of its places, or -1."""
+    one = np.full(n, -1)
+    one[at] = beside
+    one[at[one[at] != beside]] = -1
+    return one
+
+
+def _passages(texts: list[str], known: np.ndarray, first: np.ndarray):
+    """The recurring passages of a chunk, each once, as pairs of words and first.
+
+    known are the hashes of its recurring runs, in order, and first the smallest id for each. Runs that
+    follow each other wherever the chunk has either of them, and have the same first, make one passage.
+    So a passage is in a text as a whole or not at all, and long copies need few passages."""
+    if not len(known):
+        return
+    places = [np.full(1, -1)]
     for text in texts:
-        run, _ = _runs(words := text.encode().split())
-        for at in np.flatnonzero(_is_in(run, hashes)).tolist():
-            if (first := left.pop(int(run[at]), None)) is not None:
-                yield words[at : at + RUN], first
+        run = _rolled(_hashed(text.encode().split()), RUN).astype(np.int64)
+        place = np.minimum(np.searchsorted(known, run), len(known) - 1)
+        places += [np.where(known[place] == run, place, -1), np.full(1, -1)]
+    run = np.concatenate(places)
+    at = np.flatnonzero(run >= 0)
+    after, before = _only(run[at], run[at + 1], len(known)), _only(run[at], run[at - 1], len(known))
+    goes_on = (after >= 0) & (before[after] == np.arange(len(known))) & (first[after] == first)
+    is_start = (run >= 0) & ~((np.roll(run, 1) >= 0) & goes_on[np.roll(run, 1)])
+    starts, ends = np.flatnonzero(is_start), np.flatnonzero((run >= 0) & ~goes_on[run])
+    _, once = np.unique(run[starts], return_index=True)
+    once.sort()
+    starts, ends, offset, i = starts[once].tolist(), ends[once].tolist(), 1, 0
+    for text, place in zip(texts, places[1::2]):
+        if i < len(starts) and starts[i] < offset + len(place):
+            words = text.encode().split()
+            while i < len(starts) and starts[i] < offset + len(place):
+                yield words[starts[i] - offset : ends[i] - offset + RUN], int(first[run[starts[i]]])
+                i += 1
+        offset += len(place) + 1
 
 
 def _cleaned(docs: pa.Table, known: pa.Table) -> pa.Table:
-    passages = Passages(_passages(docs["text"].to_pylist(), dict(zip(known["run"].to_pylist(), known["first"].to_pylist()))))
+    known = known.sort_by("run")
+    texts = docs["text"].to_pylist()
+    passages = Passages(_passages(texts, known["run"].to_numpy(), known["first"].to_numpy()))
     rows = []
-    for doc_id, text in zip(docs["doc_id"].to_pylist(), docs["text"].to_pylist()):
+    for doc_id, text in zip(docs["doc_id"].to_pylist(), texts):
         words = text.encode().split()
         gone = passages.covered(doc_id, words)
         kept = b" ".join([w for w, g in zip(words, gone.tolist()) if not g])
