@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtside.sources.sinks import materialize
+
 _ONE = "__one"
 
 
@@ -30,15 +31,6 @@ def with_levels(df: DataFrame, levels: dict[str, list]) -> DataFrame:
     )
 
 
-def _stored(df: DataFrame) -> DataFrame:
-    """df computed once with its partitions fixed: a reliable checkpoint in
-    the session's checkpoint folder, else a copy persisted to memory and
-    disk."""
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 # monotonically_increasing_id keeps a row's place within its partition in
 # the low 33 bits and the partition index above them.
 _POSITION_BITS = 33
@@ -61,7 +53,7 @@ def rank_rows(df: DataFrame, order: list[Column], within: list[str] = (), out: s
     range-partitioned sort samples its own bounds, so the counts and the rows
     must come from the same stored partitions."""
     keys = [F.col(c) for c in within] + list(order)
-    s = _stored(df.orderBy(*keys)).withColumn("__id", F.monotonically_increasing_id())
+    s = materialize(df.orderBy(*keys)).withColumn("__id", F.monotonically_increasing_id())
     s = s.withColumns({
         "__part": F.shiftright("__id", _POSITION_BITS),
         "__pos": F.col("__id").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)),

@@ -178,10 +178,8 @@ def _repeat_rows(df: DataFrame, count_col: str) -> DataFrame:
     chunked = df.withColumn(
         "__chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col(count_col) - 1) / COPY_CHUNK).cast("int")))
     ).withColumn("__n", F.least(F.lit(COPY_CHUNK), F.col(count_col) - F.col("__chunk") * COPY_CHUNK))
-    big = chunked.where(F.col(count_col) > COPY_CHUNK).repartition("game_id", "team", "row_no", "__chunk")
-    small = chunked.where(F.col(count_col) <= COPY_CHUNK)
-    both = small.unionByName(big)
-    return both.withColumn("__i", F.explode(F.sequence(F.lit(1), F.col("__n")))).drop("__chunk", "__n", "__i")
+    dealt = chunked.repartition("game_id", "team", "row_no", "__chunk")
+    return dealt.withColumn("__i", F.explode(F.sequence(F.lit(1), F.col("__n")))).drop("__chunk", "__n", "__i")
 
 
 def box_line_rejects(box_lines: DataFrame, name_aliases: DataFrame) -> DataFrame:

@@ -49,6 +49,13 @@ class FittedModel:
             self.pipeline.write().overwrite().save(path)
 
 
+def from_coefficients(table: DataFrame, features) -> FittedModel:
+    """The model whose coefficient_table was stored: one row per feature and the intercept."""
+    terms = {r["term"]: r for r in table.collect()}
+    start = terms["intercept"]
+    return FittedModel(tuple(features), start["coefficient"], tuple(terms[f]["coefficient"] for f in features), start["n_rows"])
+
+
 def fit_ols(train: DataFrame, features, label: str = "fp") -> FittedModel:
     """Ordinary least squares with intercept of label on features, over the
     rows where label and every feature are present. Without such rows, as on a

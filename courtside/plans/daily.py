@@ -16,7 +16,11 @@ from pyspark.sql import functions as F
 from courtside.operators import consensus, facts, form, lines, models, pricing, ratings, sampling, slate
 from courtside.operators.models import PLAYER_FEATURES, TEAM_FEATURES
 from courtside.plans.archive import Archive
-from courtside.sources.sinks import materialize, new_run_folder, stored_table
+from courtside.sources.sinks import export_table, materialize, new_run_folder, stored_table
+
+
+# What a day takes from the season's history. It stays the same all day.
+HISTORY_FEATURES = ("offense_hist", "usage", "fppm", "moments", "allowances", "pos_values", "salary_changes", "roster_dim")
 
 
 class Day:
@@ -33,6 +37,26 @@ class Day:
     def spark(self) -> SparkSession:
         return self.a.spark
 
+    # features kept from the morning for later runs of the day
+    def store_features(self, folder: str) -> None:
+        """Write the day's salaries, what the season's history gives and both models."""
+        export_table(self.salaries.where(F.col("game_date") == F.lit(self.as_of)), f"{folder}/salaries")
+        for name in HISTORY_FEATURES:
+            export_table(getattr(self, name), f"{folder}/{name}")
+        export_table(self.team_model.coefficient_table(self.spark), f"{folder}/team_model")
+        export_table(self.player_model.coefficient_table(self.spark), f"{folder}/player_model")
+
+    def use_features(self, folder: str) -> Day:
+        """Take all of these from folder; only the day's own lines and minutes are read anew."""
+        read = self.spark.read.parquet
+        for name in ("salaries", *HISTORY_FEATURES):
+            setattr(self, name, read(f"{folder}/{name}"))
+        self.team_model = models.from_coefficients(read(f"{folder}/team_model"), TEAM_FEATURES)
+        self.player_model = models.from_coefficients(read(f"{folder}/player_model"), PLAYER_FEATURES)
+        snapshots = self.a.inputs.line_snapshots.where(F.col("game_date") == F.lit(self.as_of))
+        self.lines = materialize(lines.latest_game_lines(snapshots, self.a.inputs.name_aliases, self.cutoff))
+        return self
+
     # history and lines
     @cached_property
     def games_hist(self) -> DataFrame:

@@ -11,10 +11,12 @@ or break the other columns.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, StructType
+from pyspark.sql.types import DateType, MapType, StringType, StructField, StructType
 
 from courtside.functions.numeric import date_from_file_label
 
@@ -40,18 +42,24 @@ def _cast_to(df: DataFrame, schema: StructType, *keep: str) -> DataFrame:
     return df.select(*cols)
 
 
+def _by_header(spark: SparkSession, path: str) -> list[DataFrame]:
+    """The CSV files below path, as one DataFrame for each header they have,
+    so that files whose columns differ or come in another order can be stacked
+    by name. Only file names and headers come to the driver."""
+    lines = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").text(path)
+    lines = lines.select("value", F.monotonically_increasing_id().alias("at"), F.col("_metadata.file_path").alias("file"),
+                         F.col("_metadata.file_block_start").alias("start"))
+    headers = lines.where("start = 0").groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    layouts = headers.groupBy("header").agg(F.collect_list("file").alias("files")).collect()
+    return [spark.read.option("header", True).csv([unquote(f) for f in layout["files"]]) for layout in layouts]
+
+
 def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A headered CSV file, or every CSV file below a folder (per-team
-    subfolders included), as schema's columns. An unnamed index column (an
-    empty header cell) is dropped."""
-    raw = (
-        spark.read.option("header", True)
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*.csv")
-        .csv(path)
-    )
-    raw = raw.drop(*[c for c in raw.columns if c.startswith("_c") and c not in schema.fieldNames()])
-    return _cast_to(raw, schema)
+    subfolders included), as schema's columns. Columns go by their name in each
+    file; others, such as an unnamed index column, are dropped."""
+    tables = [_cast_to(raw, schema) for raw in _by_header(spark, path)]
+    return reduce(DataFrame.unionByName, tables, spark.createDataFrame([], schema))
 
 
 def read_snapshots(spark: SparkSession, path: str, schema: StructType, season: str) -> DataFrame:
@@ -59,18 +67,12 @@ def read_snapshots(spark: SparkSession, path: str, schema: StructType, season: s
     ``MonDD_<anything>.csv``, stacked with a ``game_date`` column taken from
     the file name: the label before the first '_' placed in the season's
     first year for Aug-Dec and its second for Jan-Jul."""
-    raw = (
-        spark.read.option("header", True)
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*.csv")
-        .csv(path)
-        .withColumn("__file", F.col("_metadata.file_name"))
-    )
-    raw = raw.drop(*[c for c in raw.columns if c.startswith("_c") and c not in schema.fieldNames()])
-    label = F.substring_index(F.col("__file"), "_", 1)
-    dated = raw.withColumn("game_date", date_from_file_label(label, F.lit(season)))
     rest = StructType([f for f in schema.fields if f.name != "game_date"])
-    return _cast_to(dated, rest, "game_date")
+    label = F.substring_index(F.col("_metadata.file_name"), "_", 1)
+    tables = [_cast_to(raw.withColumn("game_date", date_from_file_label(label, F.lit(season))), rest, "game_date")
+              for raw in _by_header(spark, path)]
+    dated = StructType([StructField("game_date", DateType()), *rest.fields])
+    return reduce(DataFrame.unionByName, tables, spark.createDataFrame([], dated))
 
 
 def read_vendor_csv(spark: SparkSession, path: str, season: str) -> DataFrame:

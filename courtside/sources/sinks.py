@@ -99,7 +99,6 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute df once into the session's reliable checkpoint folder and read
     it back, cutting its lineage: later branches reuse the stored rows, and a
     lost executor re-reads them instead of recomputing the whole history.
-    Without a checkpoint folder the plan is returned unchanged."""
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
+    A session that names no checkpoint folder gets one in the work folder."""
+    ensure_checkpoint_dir(df.sparkSession, work_root(df.sparkSession))
+    return df.checkpoint(eager=True)

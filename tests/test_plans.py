@@ -32,19 +32,15 @@ def test_ingest_collapses_copies_before_its_shuffles(spark, data_root):
     """Box lines cross the network twice: once as the partially aggregated
     de-duplication (copies collapse on the map side first), once clustered by
     game and team (the team totals; usage, when a job needs it, shares that
-    clustering).
-    An input stored as fewer splits than cores is also spread over the cores
-    first, by a hash of all its columns."""
+    clustering)."""
     folder = os.path.join(data_root, "sf0.001")
-    splits = spark.read.parquet(os.path.join(folder, "box_lines.parquet")).rdd.getNumPartitions()
-    spread = int(splits < spark.sparkContext.defaultParallelism)
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(10 * 1024 * 1024))
     try:
         plan = _plan(Archive(spark, folder).team_offense)
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert plan.count("hashpartitioning(game_id") == 2 + spread
+    assert plan.count("hashpartitioning(game_id") == 2
     assert len(re.findall(r"hashpartitioning\(game_id#\d+L?, team_key#\d+, game_date#\d+, player_key#\d+, \d+\)", plan)) == 1
     assert len(re.findall(r"hashpartitioning\(game_id#\d+L?, team#\d+, game_date#\d+(, opp#\d+)?, \d+\)", plan)) == 1
     assert "partial_max_by" in plan

@@ -36,6 +36,14 @@ def test_csv_table_drops_index_column_and_reads_team_folders(spark, scratch_dir)
     assert got == sorted([("Ann Lee", 12, 30.5, None), ("Bo Cruz", None, 12.0, None), ("Cy Dee", 7, 20.1, None)])
 
 
+def test_csv_columns_go_by_name_whatever_their_order(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "some teams")
+    _write_text(os.path.join(root, "a.csv"), "player,pts\nAnn Lee,12\n")
+    _write_text(os.path.join(root, "b.csv"), ",pts,mp,player\n0,25,30.5,Bo Cruz\n")
+    schema = StructType([StructField("player", StringType()), StructField("pts", IntegerType())])
+    assert sorted(tuple(r) for r in files.read_csv_table(spark, root, schema).collect()) == [("Ann Lee", 12), ("Bo Cruz", 25)]
+
+
 def test_snapshots_take_the_date_from_the_file_name(spark, scratch_dir):
     root = os.path.join(scratch_dir, "dk", "2019-20")
     _write_text(os.path.join(root, "Dec31_DKSal.csv"), "player,salary\nAnn Lee,$7000\n")
