@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
@@ -193,13 +194,12 @@ def score_texts(docs: DataFrame, held_out: str = "held_out", chunk_bytes: int =
         own = asked.filter(is_word)
         count = dict(zip(own["word"].to_pylist(), own["value"].to_pylist()))
         own = asked.filter(pc.invert(is_word))
-        order = np.argsort(keys := own["gram"].to_numpy())
-        keys, values = keys[order], own["value"].to_numpy()[order]
+        place, values = pd.Index(own["gram"].to_numpy()), own["value"].to_numpy()
         all_texts, tokens = texts["text"].to_pylist(), []
         for text in all_texts:
             c = np.array([*map(count.__getitem__, text.encode().lower().split()), count[END]])
             tokens.append((len(c), int((c > 0).sum()), n_train, float(np.log10((c + 1) / (n_train + n_distinct + 1)).sum())))
-        scores = [s for g, sizes in _pieces(all_texts) for s in np.add.reduceat(values[np.searchsorted(keys, g)], np.r_[0, np.cumsum(sizes)[:-1]])]
+        scores = [s for g, sizes in _pieces(all_texts) for s in np.add.reduceat(values[place.get_indexer(g)], np.r_[0, np.cumsum(sizes)[:-1]])]
         columns = [pa.array(x, pa.int64() if i < 3 else pa.float64()) for i, x in enumerate(zip(*tokens))]
         return pa.table([texts["doc_id"], texts["held_out"], *columns, pa.array(scores, pa.float64())], [c.split()[0] for c in schema.split(", ")])
 
