@@ -166,6 +166,8 @@ def team_defense(offense: DataFrame) -> DataFrame:
     )
 
 
+REJECT_COLUMNS = ["game_id", "game_date", "team", "row_no", "player", "reason"]
+
 # Superseded copies of one line are emitted in chunks of at most this many
 # rows, each chunk expanded by its own task.
 COPY_CHUNK = 10_000
@@ -182,7 +184,7 @@ def _repeat_rows(df: DataFrame, count_col: str) -> DataFrame:
     return dealt.withColumn("__i", F.explode(F.sequence(F.lit(1), F.col("__n")))).drop("__chunk", "__n", "__i")
 
 
-def box_line_rejects(box_lines: DataFrame, name_aliases: DataFrame) -> DataFrame:
+def rejected_lines(box_lines: DataFrame, name_aliases: DataFrame) -> DataFrame:
     """Every raw line the ingest does not use as a player line, with the first
     reason that applies: header, did_not_play, bad_cell or superseded.
 
@@ -190,19 +192,24 @@ def box_line_rejects(box_lines: DataFrame, name_aliases: DataFrame) -> DataFrame
     a partial aggregate, matched to the kept line of their player key, and
     emitted once per copy that is not the kept one."""
     checked = checked_lines(box_lines)
-    failed = checked.where(F.col("reason").isNotNull()).select("game_id", "team", "row_no", "player", "reason")
+    failed = checked.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
     usable = _usable_lines(box_lines, name_aliases)
     copies = usable.groupBy(*LINE_KEY, "team", "row_no", "fetched_at", "player").agg(F.count(F.lit(1)).alias("__c"))
     kept = kept_lines(usable).select(*LINE_KEY, F.col("fetched_at").alias("__kf"), F.col("row_no").alias("__kr"))
     matched = copies.join(kept, LINE_KEY, "inner")
     is_kept = (F.col("fetched_at") == F.col("__kf")) & (F.col("row_no") == F.col("__kr"))
     surplus = matched.withColumn("__extra", F.col("__c") - F.when(is_kept, 1).otherwise(0)).where(F.col("__extra") > 0)
-    superseded = _repeat_rows(surplus.select("game_id", "team", "row_no", "player", "__extra"), "__extra").select(
-        "game_id", "team", "row_no", "player", F.lit("superseded").alias("reason")
+    superseded = _repeat_rows(surplus.select(*REJECT_COLUMNS[:-1], "__extra"), "__extra").select(
+        *REJECT_COLUMNS[:-1], F.lit("superseded").alias("reason")
     )
     return failed.unionByName(superseded)
 
 
+def box_line_rejects(box_lines: DataFrame, name_aliases: DataFrame) -> DataFrame:
+    """The rejected lines as a report, without their date."""
+    return rejected_lines(box_lines, name_aliases).drop("game_date")
+
+
 def late_box_lines(box_lines: DataFrame) -> DataFrame:
     """Per game and team, lines first fetched after the end of the day after
     the game: the rows a daily run would have missed."""

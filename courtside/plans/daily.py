@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.operators import consensus, facts, form, lines, models, pricing, ratings, sampling, slate
+from courtside.operators import consensus, facts, form, lines, models, pricing, ratings, sampling, slate, vendor
 from courtside.operators.models import PLAYER_FEATURES, TEAM_FEATURES
 from courtside.plans.archive import Archive
 from courtside.sources.sinks import export_table, materialize, new_run_folder, stored_table
@@ -157,6 +157,13 @@ class Day:
     def minutes_today(self) -> DataFrame:
         return consensus.minutes_consensus(self.feeds_today, self.a.inputs.name_aliases)
 
+    @cached_property
+    def sheets_today(self) -> DataFrame:
+        """The day's rows of the vendor sheets, keyed."""
+        i = self.a.inputs
+        sheets = i.vendor_sheets.where(F.col("game_date") == F.lit(self.as_of))
+        return vendor.keyed_sheets(sheets, i.position_aliases, i.name_aliases)
+
     @cached_property
     def vendor_today(self) -> DataFrame:
         return consensus.vendor_value(self.feeds_today, self.a.inputs.name_aliases, self.dk_today)

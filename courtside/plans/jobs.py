@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.operators import consensus, facts, form, keys, lines, pricing, ratings, vendor
+from courtside.operators import accuracy, consensus, facts, form, keys, lines, pricing, ratings, vendor
 from courtside.operators.facts import PLAYER_GAME_COLUMNS
+from courtside.plans import extraction
 from courtside.plans.archive import Archive
 from courtside.sources.sinks import archive_store, stored_by_date
 
@@ -141,6 +142,27 @@ def vendor_value(spark: SparkSession, folder: str) -> DataFrame:
     return Archive(spark, folder).vendor_values
 
 
+def forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Bias and errors of every source of projected minutes and fantasy points
+    (the minutes feeds, their consensus, the vendor sheets and the stored
+    forecast pages) against what players did, month by month."""
+    a = Archive(spark, folder)
+    i = a.inputs
+    latest = consensus.latest_feed_rows(i.minutes_feeds, i.name_aliases)
+    pages = keys.with_player_key(extraction.extract_stat_projections(spark, folder), "player", "player_key", i.name_aliases)
+    pages = pages.drop("player").withColumnRenamed("player_key", "player")
+    sheets = vendor.keyed_sheets(i.vendor_sheets, i.position_aliases, i.name_aliases)
+    forecasts = accuracy.forecasts_of(a.minutes, "consensus", "minutes", "mp")
+    for feed in consensus.FEEDS:
+        forecasts = forecasts.unionByName(accuracy.forecasts_of(latest.where(F.col("source") == feed), feed, "minutes", "minutes"))
+    for rows, source, measure, column in (
+        (pages, "stat_pages", "minutes", "minutes"), (pages, "stat_pages", "fp", "fp"), (sheets, "sheet", "fp", "fp"),
+        (latest.where(F.col("source") == "dc"), "dc", "fp", "projected_fp"),
+    ):
+        forecasts = forecasts.unionByName(accuracy.forecasts_of(rows, source, measure, column))
+    return accuracy.forecast_accuracy(forecasts, a.player_games)
+
+
 # -- ratings and form ---------------------------------------------------------
 def offense_per48(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Season scoring rates per 48 team minutes."""
@@ -225,5 +247,5 @@ def stat_moments(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in (
     "DataFrame", "SparkSession", "F", "Archive", "annotations", "PLAYER_GAME_COLUMNS",
-    "consensus", "facts", "form", "keys", "lines", "pricing", "ratings", "vendor",
+    "accuracy", "extraction", "consensus", "facts", "form", "keys", "lines", "pricing", "ratings", "vendor",
 )]

@@ -495,6 +495,16 @@ SELECT source, game_date, count(*) AS n_pages, sum(n)::BIGINT AS n_rows, count(*
 FROM per_url GROUP BY source, game_date"""
 
 
+# Every raw line is either the source of a player game or a reject.
+FACT_STORE_SQL = f"""WITH games AS ({PLAYER_GAMES_SQL}), lines AS (SELECT game_date, count(*) AS n FROM box_lines GROUP BY 1),
+used AS (SELECT game_date, count(*) AS n FROM games GROUP BY 1)
+SELECT 'player_games' AS table_name, game_date, count(*) AS n_rows, sum(fp) AS fp FROM games GROUP BY 2
+UNION ALL SELECT 'team_offense', game_date, count(*), sum(fp) FROM ({TEAM_OFFENSE_SQL}) GROUP BY 2
+UNION ALL SELECT 'team_defense', game_date, count(*), sum(fp) FROM ({TEAM_DEFENSE_SQL}) GROUP BY 2
+UNION ALL SELECT 'rejects', game_date, lines.n - coalesce(used.n, 0), NULL FROM lines LEFT JOIN used USING (game_date)
+WHERE lines.n > coalesce(used.n, 0)"""
+
+
 def all_statements() -> dict[str, str]:
     """Job name -> SQL statement of its result, for every job with one."""
     return {
@@ -505,6 +515,7 @@ def all_statements() -> dict[str, str]:
         "player_name_keys": PLAYER_NAME_KEYS_SQL,
         "team_code_keys": TEAM_CODE_KEYS_SQL,
         "roster_positions": ROSTER_POSITIONS_SQL,
+        "fact_store": FACT_STORE_SQL,
         "box_line_rejects": BOX_LINE_REJECTS_SQL,
         "late_box_lines": LATE_BOX_LINES_SQL,
         "raw_page_inventory": RAW_PAGE_INVENTORY_SQL,

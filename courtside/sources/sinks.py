@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from courtside.session import checkpoint_root
 
 
-def write_daily(df: DataFrame, path: str, partition_by: str = "game_date") -> None:
+def write_daily(df: DataFrame, path: str, partition_by: str = "game_date", whole: bool = False) -> None:
     """Write df partitioned by date. The rows are rebalanced on the date
     column: adaptive execution clusters each date into few files and splits a
     date whose rows outgrow the advisory partition size across several
@@ -22,11 +22,14 @@ def write_daily(df: DataFrame, path: str, partition_by: str = "game_date") -> No
     Dynamic partition overwrite replaces exactly the dates present in df and
     leaves every other date untouched, and the commit swaps whole date
     folders, so a re-run (or a run resumed after a stop) neither duplicates
-    nor loses a slice: each date is rewritten whole or not at all."""
+    nor loses a slice: each date is rewritten whole or not at all.
+
+    With ``whole`` df is all that the table has: dates without rows in df are
+    emptied too. A run stopped midway is made good by the next one."""
     (
         df.hint("rebalance", partition_by)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if whole else "dynamic")
         .partitionBy(partition_by)
         .parquet(path)
     )
@@ -56,10 +59,10 @@ def archive_store(spark: SparkSession, folder: str) -> str:
     return f"{work_root(spark)}/courtside/archive-{name}"
 
 
-def stored_by_date(df: DataFrame, path: str, partition_by: str = "game_date") -> DataFrame:
+def stored_by_date(df: DataFrame, path: str, partition_by: str = "game_date", whole: bool = False) -> DataFrame:
     """Write df partitioned by date (see write_daily) and return the stored
     rows, read back with df's own schema and column order."""
-    write_daily(df, path, partition_by)
+    write_daily(df, path, partition_by, whole)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 

@@ -110,9 +110,9 @@ def test_fact_store_matches_ingest_and_reruns_idempotently(spark, data_root, scr
     off = spark.read.parquet(os.path.join(store, "team_offense"))
     assert _rows(off.select(*jobs.ingest_team_offense(spark, folder).columns)) == _rows(
         jobs.ingest_team_offense(spark, folder))
-    quarantine = spark.read.parquet(os.path.join(store, "quarantine"))
-    rejects = jobs.box_line_rejects(spark, folder).where(F.col("reason") != "superseded")
-    assert quarantine.count() == rejects.count()
+    rejects = spark.read.parquet(os.path.join(store, "rejects"))
+    report = jobs.box_line_rejects(spark, folder)
+    assert _rows(rejects.select(*report.columns)) == _rows(report)
     first = _rows(stored)
     refresh.store_fact_tables(spark, folder, store)
     assert _rows(spark.read.parquet(os.path.join(store, "player_games"))) == first
