@@ -8,7 +8,8 @@ last and open no pairs; n-grams of like frequency are ordered by their hash, in
 
 To know frequencies without counting every n-gram of the corpus, the orders start with those whose hash
 is low: a share of all n-grams a little larger than the longest prefix. The frequencies of these are
-exact, and a document that has too few of them adds its next ones by hash, so no pair is lost.
+exact. All others come last, by hash alone: their frequencies aren't known, so none of them counts as rare.
+A document that has too few of the first adds its next ones by hash, so no pair is lost.
 
 Texts with equal sets are joined as one. N-grams in at most SHORT prefixes give their pairs at once. The
 documents under more common ones are joined a second time, among themselves, with all of their n-grams
@@ -60,16 +61,17 @@ def prefix_length(size: int, percent: int) -> int:
 
 
 def _sketches(batches, n: int, percent: int, share: float):
-    """Per document the size of its set, a fingerprint of it, and the n-grams its prefix is taken from:
-    this share of all by hash."""
+    """Per document the size of its set, a fingerprint of it, and the n-grams its prefix is taken from, by
+    hash: the n_low that lie in this share of all, and as many more as the prefix may need."""
     low = min((1 << 63) - 1, int((1 << 63) * share))
     for batch in batches:
         sets = [hashes(text, n) for text in batch["text"].to_pylist()]
-        first = [h[: max(prefix_length(len(h), percent), int(np.searchsorted(h, low)))] if len(h) else h for h in sets]
+        n_low = [int(np.searchsorted(h, low)) for h in sets]
+        first = [h[: max(prefix_length(len(h), percent), k)] if len(h) else h for h, k in zip(sets, n_low)]
         yield pa.RecordBatch.from_pydict({
             "doc_id": batch["doc_id"], "n_shingles": pa.array(map(len, sets), pa.int64()),
             "fingerprint": pa.array([xxhash.xxh3_128_digest(h.tobytes()) for h in sets], pa.binary()),
-            "first": pa.array(first, pa.list_(pa.int64()))})
+            "n_low": pa.array(n_low, pa.int64()), "first": pa.array(first, pa.list_(pa.int64()))})
 
 
 def _linked(batches, n: int, percent: int):
@@ -98,22 +100,23 @@ def _verified(pairs: DataFrame, prefixes: DataFrame, texts: DataFrame, n: int, p
 
 def _sketched(texts: DataFrame, n: int, percent: int, share: float) -> DataFrame:
     work = partial(_sketches, n=n, percent=percent, share=share)
-    return texts.mapInArrow(work, "doc_id long, n_shingles long, fingerprint binary, first array<long>")
+    return texts.mapInArrow(work, "doc_id long, n_shingles long, fingerprint binary, n_low long, first array<long>")
 
 
 def _prefixes(sketches: DataFrame, percent: int) -> DataFrame:
     """Per document its prefix n-grams under either order, as far as other documents have them too, and how
-    many of its n-grams no other has (rare)."""
-    grams = stored(sketches.select("doc_id", "n_shingles", F.size("first").alias("n_first"), F.explode("first").alias("gram")), "grams")
+    many of its n_low first n-grams no other has (rare)."""
+    grams = stored(sketches.select("doc_id", "n_shingles", "n_low", F.posexplode("first").alias("by_hash", "gram")), "grams")
     shared = grams.groupBy("gram").count().where("count > 1").select("gram", F.floor(F.log2("count")).alias("often"))
     of_doc = Window.partitionBy("doc_id")
-    left = F.expr(f"n_shingles - CAST(ceil({percent} * n_shingles / 100) AS LONG) + 1") - F.col("rare")
+    length = F.expr(f"n_shingles - CAST(ceil({percent} * n_shingles / 100) AS LONG) + 1")
+    late = F.col("by_hash") >= F.col("n_low")  # the same place in both orders, whether others list them or not
+    place = lambda *order: F.when(late, F.col("by_hash") + 1).otherwise(F.col("rare") + F.row_number().over(of_doc.orderBy(late, "often", *order)))
     ranked = (
-        grams.join(shared, "gram").withColumn("rare", F.col("n_first") - F.count("*").over(of_doc))  # these come first in both orders
-        .withColumn("place", F.row_number().over(of_doc.orderBy("often", "gram")))
-        .withColumn("place_2", F.row_number().over(of_doc.orderBy("often", F.desc("gram")))))
-    return stored(ranked.where(F.least("place", "place_2") <= left).groupBy("doc_id", "n_shingles", "rare").agg(
-        F.collect_list(F.when(F.col("place") <= left, F.struct("gram", (F.col("rare") + F.col("place")).alias("at")))).alias("grams"), F.collect_list(F.when(F.col("place_2") <= left, F.col("gram"))).alias("second")), "prefixes")
+        grams.join(shared, "gram").withColumn("rare", F.col("n_low") - F.count(F.when(~late, 1)).over(of_doc))  # these come first in both orders
+        .withColumn("at", place("gram")).withColumn("at_2", place(F.desc("gram"))))
+    return stored(ranked.where(F.least("at", "at_2") <= length).groupBy("doc_id", "n_shingles", "rare").agg(
+        F.collect_list(F.when(F.col("at") <= length, F.struct("gram", "at"))).alias("grams"), F.collect_list(F.when(F.col("at_2") <= length, F.col("gram"))).alias("second")), "prefixes")
 
 
 def _meeting(postings: DataFrame, percent: int) -> DataFrame:

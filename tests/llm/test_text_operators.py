@@ -54,6 +54,18 @@ def test_similar_groups(docs, empty):
     assert jaccard.similar_groups(empty).count() == 0
 
 
+def test_short_similar_texts_are_linked(spark):
+    own = random.Random(7)
+    texts = []
+    for i in range(600):  # pairs of a text and the same without its last word or two
+        words = [f"w{own.randrange(10**6)}" for _ in range(22 + i % 60)]
+        texts += [" ".join(words), " ".join(words[: -1 - i % 2])]
+    sets = [jaccard.shingles(t, 3) for t in texts]
+    want = {i: i - i % 2 if 100 * len(sets[i] & sets[i - i % 2]) >= 90 * len(sets[i] | sets[i - i % 2]) else i for i in range(len(sets))}
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in jaccard.similar_groups(rows, 3, 90).collect()} == want
+
+
 def test_repeated_passages(docs, empty):
     words = [(t or "").encode().split() for t in TEXTS]
     first = {}
