@@ -19,7 +19,7 @@ ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 ACCESS = r"AKIA[A-Z0-9]+"
 # The same spans as of runs of any length of which those of 24 and more are kept.
 HEX = r"[0-9a-f]{24,}"
-KEY_HALF = r"(?<![A-Za-z0-9/+=])(?=[A-Za-z/+]*[0-9])(?=[a-z0-9/+]*[A-Z])(?=[A-Z0-9/+]*[a-z])[A-Za-z0-9/+]{40}(?![A-Za-z0-9/+=])"
+KEY_HALF = r"(?<![A-Za-z0-9/+])(?=[A-Za-z/+]*[0-9])(?=[a-z0-9/+]*[A-Z])(?=[A-Z0-9/+]*[a-z])[A-Za-z0-9/+]{40}(?![A-Za-z0-9/+=])"
 USER = r"""(?i)\b(?:user(?:_?name)?|login|account)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]{3,}"""
 ADDRESS = r"""(?i)\b(?:[a-z][a-z0-9+.-]{1,20}://[^\s"'<>]+|(?:host|server|endpoint)["']?\x20*[:=]\x20*["']?[a-z0-9.-]+)"""
 KINDS = ("assign", "access", "hex", "key_half", "user")

@@ -126,6 +126,13 @@ def test_secrets(spark, empty):
     assert secret_scan.redact(empty).columns == empty.columns
 
 
+def test_secret_half_after_equals_sign(spark):
+    key, half = "AKIA" + "B2" * 8, "abcDEF0123" * 4  # made up for the test
+    text = f"export AWS_ACCESS_KEY_ID={key}\nexport AWS_SECRET_ACCESS_KEY={half}\n"
+    rows = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert secret_scan.redact(rows).first().text == "export AWS_ACCESS_KEY_ID=[secret]\nexport AWS_SECRET_ACCESS_KEY=[secret]\n"
+
+
 def test_licenses(spark, empty):
     texts = ["Released under the MIT License.", "Apache License, Version 2.0 and CC BY-NC 4.0", "GNU General Public License, version 3", "committed", None]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
