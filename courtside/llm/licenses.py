@@ -46,7 +46,7 @@ FAMILIES = [
     ("isc", "isc", ["isc license", "under the isc license"], {}),
     ("unlicense", "unlicense", ["the unlicense", "unlicense org"], {}),
     ("public domain", "public-domain", ["released into the public domain", "dedicated to the public domain", "placed in the public domain"], {}),
-    ("all rights reserved", "proprietary", ["copyright .{1,80}? all rights reserved"], {}),
+    ("all rights reserved", "proprietary", ["copyright .{1,80}? all rights reserved", "all rights reserved"], {}),
 ]
 
 

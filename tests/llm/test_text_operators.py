@@ -142,6 +142,13 @@ def test_licenses(spark, empty):
     assert licenses.license_report(empty).count() == 0
 
 
+def test_rights_reserved_without_copyright(spark):
+    texts = ["Some text. All rights reserved.", "Copyright 2020 " + "A. Holder, " * 20 + "all rights reserved", "Copyright 2020 A. Holder. All rights reserved."]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.label, r.priority) for r in licenses.find_licenses(rows).collect()}
+    assert found == {0: ("proprietary", 3), 1: ("proprietary", 3), 2: ("proprietary", 5)}
+
+
 def test_main_text(spark):
     article = "<h1>Title &amp; more</h1><p>" + prose(60) + "<p>second<br>line " + prose(50)
     around = "<nav><a href=x>Menu</a></nav><div class='ad'>Buy</div>{}<div class='comments'><p>" + prose(30) + "</p></div><footer>End</footer>"
