@@ -20,12 +20,13 @@ from courtside.llm.common import UPPER, read_table
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 PHRASE_PRIORITY = 100
 
-# Families: gate keyword, label, templates, and what their fields range over. A field may also fill the label.
+# Families: gate keyword, label, templates, and what their fields range over. A field may also fill the keyword and the label.
 FAMILIES = [
     ("gnu", "{k}-{v}", ["gnu {n} public license version {v}", "gnu {n} public license v{v}", "gnu {n} public license as published by the free software foundation either version {v}"],
      {"kn": [("gpl", "general"), ("lgpl", "lesser general"), ("lgpl", "library general"), ("agpl", "affero general")], "v": ["1", "2", "2 1", "3"]}),
     ("gnu", "{k}", ["gnu {n} public license"], {"kn": [("gpl", "general"), ("lgpl", "lesser general"), ("lgpl", "library general"), ("agpl", "affero general")]}),
-    ("gpl", "{k}-{v}", ["{k} {v} 0 only", "{k} {v} 0 or later", "{k}v{v}", "{k} v{v}", "{k} version {v}"], {"k": ["gpl", "lgpl", "agpl"], "v": ["1", "2", "3"]}),
+    ("{k}", "{k}-{v}", ["{k} {v} 0 only", "{k} {v} 0 or later", "{k}v{v}", "{k} v{v}", "{k} version {v}"], {"k": ["gpl", "lgpl", "agpl"], "v": ["1", "2", "3"]}),
+    ("lgpl", "lgpl-2-1", ["lgpl 2 1 only", "lgpl 2 1 or later", "lgplv2 1", "lgpl v2 1", "lgpl version 2 1"], {}),
     ("cc", "cc-{k}", ["cc {k} {v} 0", "cc {k} {v} 0 international", "cc {k} {v} 0 unported", "licensed under cc {k}"],
      {"k": ["by", "by sa", "by nd", "by nc", "by nc sa", "by nc nd"], "v": ["1", "2", "3", "4"]}),
     ("creative commons", "cc-{k}", ["creative commons {n} {v} 0", "creative commons {n} license", "creative commons {n} international"],
@@ -61,7 +62,7 @@ def rules() -> list[tuple[str, str, str, int]]:
             dashed = {k: v.replace(" ", "-") for k, v in filled.items()}
             for template in templates:
                 pattern = template.format(**filled) if fields else template
-                out.append((keyword, pattern, label.format(**dashed), len(pattern.split())))
+                out.append((keyword.format(**filled), pattern, label.format(**dashed), len(pattern.split())))
     return list(dict.fromkeys(out))
 
 

@@ -149,6 +149,16 @@ def test_rights_reserved_without_copyright(spark):
     assert found == {0: ("proprietary", 3), 1: ("proprietary", 3), 2: ("proprietary", 5)}
 
 
+def test_each_license_rule_finds_its_wording(spark):
+    rules = licenses.rules()
+    texts = [pattern.replace(".{1,80}?", "2020 a holder") for _, pattern, _, _ in rules]
+    texts += ["LGPLv3", "AGPL-3.0-only", "LGPL-2.1-or-later", "LGPLv2.1"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.label) for r in licenses.find_licenses(rows).collect()}
+    labels = [label for _, _, label, _ in rules] + ["lgpl-3", "agpl-3", "lgpl-2-1", "lgpl-2-1"]
+    assert [(texts[i], label) for i, label in enumerate(labels) if (i, label) not in found] == []
+
+
 def test_main_text(spark):
     article = "<h1>Title &amp; more</h1><p>" + prose(60) + "<p>second<br>line " + prose(50)
     around = "<nav><a href=x>Menu</a></nav><div class='ad'>Buy</div>{}<div class='comments'><p>" + prose(30) + "</p></div><footer>End</footer>"
