@@ -5,7 +5,8 @@ them that are link text, so that menus score little and prose scores much. The s
 element's children is highest for the one that directly holds the article's paragraphs. The path from the
 body to the densest element gives the threshold: what is less dense than the thinnest element on that path
 is not worth a look. Of the rest the element of the highest sum is the article. Elements that are never
-part of an article (menus, forms, adverts, comments of readers) are left out first, by tag and class.
+part of an article (menus, forms, adverts, comments of readers) are left out first, by tag and class. A
+class such as "with-sidebar" may also name a wrapper of the article; of wrappers the children are judged.
 """
 
 from __future__ import annotations
@@ -29,10 +30,10 @@ PARAGRAPH_ENDS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th".split())
 
 
 class Node:
-    __slots__ = ("tag", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "left_out", "density", "total")
+    __slots__ = ("tag", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "left_out", "around", "density", "total")
 
-    def __init__(self, tag: str, parent: Node | None, left_out: bool):
-        self.tag, self.parent, self.left_out = tag, parent, left_out
+    def __init__(self, tag: str, parent: Node | None, left_out: bool, around: bool = False):
+        self.tag, self.parent, self.left_out, self.around = tag, parent, left_out, around
         self.parts: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
@@ -54,7 +55,7 @@ class TreeBuilder(HTMLParser):
             if node.tag == "p" or node.tag == tag and tag in PARAGRAPH_ENDS:
                 self.at = node.parent
         marks = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        node = Node(tag, self.at, tag in NOT_TEXT or tag in NOT_MAIN or bool(marks and AROUND.search(marks)))
+        node = Node(tag, self.at, tag in NOT_TEXT or tag in NOT_MAIN, bool(marks and AROUND.search(marks)))
         self.at.parts.append(node)
         self.all.append(node)
         if tag not in VOID:
@@ -76,9 +77,40 @@ class TreeBuilder(HTMLParser):
         self.at.parts.append(data)
 
 
+def leave_out_around(nodes: list[Node]) -> None:
+    """Leave out the elements whose class, id or role marks them as around the article, but not those that
+    wrap it: they contain the article the page names, or most of its text outside links.
+
+    The named article is the article element with most such text, or else the main element. What lies
+    outside of it is no wrapper, however long: readers may write more than the author."""
+    if not any(node.around for node in nodes):
+        return
+    plain = dict.fromkeys(nodes, 0)
+    for node in reversed(nodes):
+        if node.left_out or node.tag == "a":
+            plain[node] = 0
+            continue
+        plain[node] += sum(len(p.strip()) for p in node.parts if isinstance(p, str))
+        if node.parent:
+            plain[node.parent] += plain[node]
+    named = next((max(found, key=plain.get) for tag in ("article", "main") if (found := [n for n in nodes if n.tag == tag and plain[n]])), None)
+    wrappers, node = set(), named
+    while node:
+        wrappers.add(node)
+        node = node.parent
+    inside = {named or nodes[0]}
+    for node in nodes:
+        if node.parent in inside:
+            inside.add(node)
+        if node.around and node not in wrappers and not (node in inside and 2 * plain[node] > plain[nodes[0]]):
+            node.left_out = True
+
+
 def measure(nodes: list[Node]) -> None:
     """Sum characters and tags upwards (nodes come parents first), then give each node its density and
-    the sum of its children's."""
+    the sum of its children's. What lies in an element that is left out counts nowhere."""
+    for node in nodes:
+        node.left_out = node.left_out or node.parent is not None and node.parent.left_out
     for node in reversed(nodes):
         if node.left_out:
             node.chars = node.tags = node.link_chars = node.link_tags = 0
@@ -153,6 +185,7 @@ def extract(html: str) -> str:
     builder = TreeBuilder()
     builder.feed(html)
     builder.close()
+    leave_out_around(builder.all)
     measure(builder.all)
     return " ".join(blocks(main_node(builder.all))) if builder.root.chars else ""
 

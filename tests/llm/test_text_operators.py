@@ -169,6 +169,17 @@ def test_main_text(spark):
     assert main_text.extract_main_text(pages).count() == 3
 
 
+def test_main_text_inside_a_wrapper_named_after_what_is_around():
+    text, other = prose(80), prose(20)
+    side = f"<div class='sidebar'><p>{other}</p></div>"
+    for page in (f"<div class='layout has-sidebar'><article><p>{text}</p></article>{side}</div>",
+                 f"<div class='content-with-sidebar'><div><p>{text}</p></div>{side}</div>",
+                 f"<main><div class='with-sidebar'><article><p>{text}</p></article></div><div class='comments'><p>{text} {text}</p></div></main>",
+                 f"<article><p>{text}</p><div class='related'><article><p>{other}</p></article></div></article>",
+                 f"<article><p>{text}</p></article><div id='comments'><p>{text} {text}</p></div>"):
+        assert main_text.extract(f"<html><body>{page}</body></html>") == text
+
+
 def test_web_archive_round_trip(spark, scratch_dir):
     pages = spark.createDataFrame([(1, "http://a/é b\r\n", "<p>é"), (2, None, "<p>é"), (3, "u", None), (4, "u", "x" * 100_000)], "page_id long, url string, html string")
     got = {r.page_id: r for r in web_archive.read_packages(web_archive.write_packages(pages, f"{scratch_dir}/a")).collect()}
