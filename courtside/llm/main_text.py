@@ -24,6 +24,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 NOT_TEXT = frozenset("script style noscript template svg math iframe object canvas head title select textarea button".split())
 NOT_MAIN = frozenset("nav header footer aside form dialog menu".split())
 BLOCKS = frozenset("address article aside blockquote body caption dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
 # Words in class, id or role that mark what is around an article.
 AROUND = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|comments?|reader-comments?|disqus|replies|sidebar|side-bar|related|share|sharing|social|newsletter|subscribe|popup|modal|breadcrumbs?|menu|navbar|navigation|nav|footer|header|masthead|pagination|widget)(?:$|[\s_-])", re.I)
 PARAGRAPH_ENDS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th".split())
@@ -46,6 +47,8 @@ class TreeBuilder(HTMLParser):
         self.all = [self.root]
 
     def handle_starttag(self, tag, attrs):
+        if tag == "body" or self.at.tag == "head" and tag not in IN_HEAD and tag not in ("html", "head"):
+            self.end_head()
         if tag in ("html", "body"):
             return
         if tag in BLOCKS:  # a block ends an open paragraph, and an item ends the one before it
@@ -73,7 +76,17 @@ class TreeBuilder(HTMLParser):
         if node.parent:
             self.at = node.parent
 
+    def end_head(self):
+        """Leave an open head: its end tag is optional."""
+        node = self.at
+        while node and node.tag != "head":
+            node = node.parent
+        if node:
+            self.at = node.parent
+
     def handle_data(self, data):
+        if self.at.tag == "head" and data.strip():
+            self.end_head()
         self.at.parts.append(data)
 
 

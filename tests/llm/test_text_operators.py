@@ -180,6 +180,13 @@ def test_main_text_inside_a_wrapper_named_after_what_is_around():
         assert main_text.extract(f"<html><body>{page}</body></html>") == text
 
 
+def test_main_text_of_pages_that_leave_the_head_open():
+    text = prose(80)
+    for start in ("<head><title>T</title><body>", "<head><meta charset=utf-8><title>T</title>", "<head><noscript><p>Off</p></noscript><title>T</title></head>"):
+        assert main_text.extract(f"<!doctype html><html>{start}<div><p>{text}</p></div>") == text
+    assert main_text.extract(f"<head><title>T</title>{text}") == text
+
+
 def test_web_archive_round_trip(spark, scratch_dir):
     pages = spark.createDataFrame([(1, "http://a/é b\r\n", "<p>é"), (2, None, "<p>é"), (3, "u", None), (4, "u", "x" * 100_000)], "page_id long, url string, html string")
     got = {r.page_id: r for r in web_archive.read_packages(web_archive.write_packages(pages, f"{scratch_dir}/a")).collect()}
