@@ -9,13 +9,14 @@ documents go through it in chunks:
 2. Confirm recurring passages: runs with a recurring anchor are looked up over the whole corpus, by a 63-bit
    hash, for the smallest id of a document that has them. A chunk learns of those it must look for.
 3. Join the chunk's recurring runs to passages as long as possible, compile these into an Aho-Corasick automaton
-   and stream the documents through it once, which locates every occurrence. The automaton reads three characters per word, whatever its length, so
+   and stream the documents through it once, which locates every occurrence. The automaton reads a few characters per word, whatever its length, so
    that a node has few branches. Each chunk is a shard with an automaton of its own; a document meets only one.
 """
 
 from __future__ import annotations
 
 import hashlib
+from array import array
 
 import ahocorasick
 import numpy as np
@@ -29,10 +30,9 @@ from courtside.llm.common import in_chunks, read_table, stored, text_rows
 RUN = 13
 PHRASE = 5
 CHUNK_BYTES = 8 << 20
-# A word is written as DIGITS digits of this base, those of each place from characters of their own, so that
-# a passage is found only where words begin. There are numbers for two million words.
-DIGITS, BASE = 3, 128
-OTHER = "\0" * DIGITS
+# A word is written as digits of this base, those of each place from characters of their own, so that a
+# passage is found only where words begin. All words of a chunk have as many digits as its last number needs.
+BASE = 128
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -103,26 +103,27 @@ class Passages:
 
     def __init__(self, passages):
         """passages: pairs of words and the smallest id of a document that has them."""
-        self.chars: dict[bytes, str] = {}
+        numbers: dict[bytes, int] = {}
+        numbered = [(array("q", [numbers.setdefault(w, len(numbers)) for w in words]), first) for words, first in passages]
+        self.digits = 1
+        while BASE**self.digits < len(numbers):
+            self.digits += 1
+        codes = ["".join(chr(1 + place * BASE + number // BASE**place % BASE) for place in range(self.digits)) for number in range(len(numbers))]
+        self.codes = dict(zip(numbers, codes))
         self.find = ahocorasick.Automaton()
-        for words, first in passages:
-            self.find.add_word("".join(map(self._char, words)), (len(words), first))
+        for words, first in numbered:
+            self.find.add_word("".join([codes[number] for number in words]), (len(words), first))
         if len(self.find):
             self.find.make_automaton()
 
-    def _char(self, word: bytes) -> str:
-        if word not in self.chars:
-            number = len(self.chars)
-            self.chars[word] = "".join(chr(1 + place * BASE + number // BASE**place % BASE) for place in range(DIGITS))
-        return self.chars[word]
-
     def covered(self, doc_id: int, words: list[bytes]) -> np.ndarray:
         """Which words lie in a passage that a document of a smaller id has."""
         change = np.zeros(len(words) + 1, np.int64)
         if len(self.find):
-            for end, (length, first) in self.find.iter("".join([self.chars.get(w, OTHER) for w in words])):
+            other = "\0" * self.digits
+            for end, (length, first) in self.find.iter("".join([self.codes.get(w, other) for w in words])):
                 if first < doc_id:
-                    end //= DIGITS
+                    end //= self.digits
                     change[end - length + 1] += 1
                     change[end + 1] -= 1
         return np.cumsum(change[:-1]) > 0

@@ -79,6 +79,15 @@ def test_repeated_passages(docs, empty):
     assert substrings.remove_repeated_passages(empty).count() == 0
 
 
+def test_words_of_passages_have_codes_of_their_own(monkeypatch):
+    monkeypatch.setattr(substrings, "BASE", 2)  # few words then need many digits
+    words = [b"%d" % i for i in range(40)]
+    passages = substrings.Passages([(words[:13], 1), (words[13:], 1)])
+    assert passages.covered(2, words).all()
+    assert not passages.covered(2, words[8:16] + words[:8]).any() and not passages.covered(2, words[32:] + words[:5]).any()
+    assert len(set(passages.codes.values())) == len(words)
+
+
 def test_ppm_is_a_distribution_and_learns(docs, empty):
     seen = ppm._summed(*np.unique(ppm.grams(ppm.encode(BASE)), return_counts=True))
     levels = {ppm.ORDER: seen}
