@@ -1,6 +1,7 @@
 """The corpus pipeline: from raw documents to packed training sequences.
 
-Each stage takes what the one before kept. The first four return the columns of documents.
+Each stage takes what the one before kept. The first four return the columns of documents. Rows without a
+doc_id are documents of their own.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm.common import new_folder, read_table
+from courtside.llm.common import new_folder, read_table, stored, with_keys
 from courtside.llm.decontaminate import find_items
 from courtside.llm.jaccard import similar_groups
 from courtside.llm.packing import pack
@@ -18,22 +19,33 @@ from courtside.llm.quality import judge_quality
 from courtside.llm.secret_scan import redact
 
 
+def by_key(keyed: DataFrame) -> DataFrame:
+    return keyed.select(F.col("_key").alias("doc_id"), "text")
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that neither the fixed limits nor the learnt rules reject."""
-    kept = judge_quality(docs, read_table(spark, sf_dir, "labels")).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    keyed = with_keys(docs)
+    kept = judge_quality(by_key(keyed), read_table(spark, sf_dir, "labels")).where("kept").select(F.col("doc_id").alias("_key")).distinct()
+    return keyed.join(kept, "_key", "left_semi").select(docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies: the one with the smallest id."""
-    first = similar_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """Keep one document of each group of near copies: the one with the smallest id. Of rows that repeat its
+    id and text one is kept."""
+    keyed = with_keys(docs)
+    first = similar_groups(by_key(keyed)).where("doc_id = component_id").select(F.col("doc_id").alias("_key")).distinct()
+    kept = keyed.join(first, "_key", "left_semi")
+    repeated = stored(keyed.groupBy("_key").count().where("count > 1").select("_key"), "repeated")
+    once = kept.join(repeated, "_key", "left_semi").dropDuplicates(["_key", "text"])
+    return kept.join(repeated, "_key", "left_anti").unionByName(once).select(docs.columns)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain a benchmark item."""
-    leaks = find_items(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti")
+    keyed = with_keys(docs)
+    leaks = find_items(by_key(keyed), read_table(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("_key")).distinct()
+    return keyed.join(leaks, "_key", "left_anti").select(docs.columns)
 
 
 def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

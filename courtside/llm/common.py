@@ -51,6 +51,27 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_keys(docs: DataFrame) -> DataFrame:
+    """docs with the column _key: the doc_id, and for each row without one a number that no other row has.
+
+    These numbers lie above all ids, or below them if there is no room above. The rows are stored with them,
+    since a second run may number rows in another order."""
+    keyed = docs.withColumn("_key", F.col("doc_id").cast("long"))
+    low, high, n = keyed.agg(F.min("_key"), F.max("_key"), F.count_if(F.col("_key").isNull())).first()
+    if not n:
+        return keyed
+    start = 0 if high is None else high + 1 if high + n < 1 << 63 else low - n
+    place = F.monotonically_increasing_id()  # the partition's number, then 33 bits for the row's
+    rows = stored(keyed.where("_key IS NULL").withColumns({"_key": place.bitwiseAND((1 << 33) - 1), "_key_part": F.shiftright(place, 33)}), "keys")
+    starts = []
+    for part, size in sorted(rows.groupBy("_key_part").count().collect()):
+        starts.append((part, start))
+        start += size
+    parts = F.broadcast(docs.sparkSession.createDataFrame(starts, "_key_part long, _key_start long"))
+    numbered = rows.join(parts, "_key_part").withColumn("_key", F.col("_key_start") + F.col("_key")).select(keyed.columns)
+    return keyed.where("_key IS NOT NULL").unionByName(numbered)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """A reliable checkpoint, for the small tables of iterative steps."""
     shared_folder(df.sparkSession)
