@@ -2,7 +2,7 @@
 
 Both tokenizers split a text into pieces of the same bytes. Where a token of each ends at the same byte, and the
 next token of each begins with a space, the text is cut: such places are frequent, and what lies between two of
-them is short. These windows of token ids recur throughout a corpus, so each is aligned once and remembered by its ids.
+them is short. These windows of token ids recur throughout a corpus, so what each gives is kept once, by its ids.
 
 How often two ids are linked is known only after all texts are read. Texts are therefore read in chunks. A chunk
 keeps for each text the numbers of its windows, gives its own counts of linked ids, and gets back the counts of
@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 from courtside.llm.byte_bpe import ByteEncoder, build_model, parts
 from courtside.llm.common import read_table, stored, text_rows
 
-# A chunk ends with the batch in which it reaches this many different windows or bytes of text.
-CHUNK_WINDOWS, CHUNK_BYTES = 200_000, 32 << 20
-SPACE = 0x20
+# A chunk ends with the batch in which it reaches this many different windows or letters of text.
+CHUNK_WINDOWS, CHUNK_SIZE = 200_000, 32 << 20
+BATCH_BYTES = 2 << 20
 DOC, WINDOWS, PAIR = 0, 1, 2
 SCHEMA = pa.schema([("kind", pa.int32()), ("chunk", pa.int64()), ("doc_id", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()),
                     ("n_links", pa.int64()), ("groups_sha256", pa.string()), ("windows", pa.binary()), ("pair", pa.int32()), ("a", pa.int32()), ("b", pa.int32()), ("n", pa.int64())])
@@ -62,64 +62,80 @@ def piece_bytes(pieces: sentencepiece.SentencePieceProcessor) -> list[bytes]:
     return [bytes([int(p[3:5], 16)]) if pieces.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(map(pieces.id_to_piece, range(pieces.get_piece_size())))]
 
 
-def align(a: list[int], b: list[int], ends_a: list[int], ends_b: list[int]) -> tuple[str, int, list[tuple[int, int]]]:
-    """Groups as text, their number, and the links of a window, from the ids and the byte at which each token ends."""
-    groups, links, i, j, from_i, from_j = [], [], 0, 0, 0, 0
-    while i < len(a):
-        links.append((a[i], b[j]))
-        end_a, end_b = ends_a[i], ends_b[j]
-        i += end_a <= end_b
-        j += end_b <= end_a
-        if end_a == end_b:
-            groups.append(",".join(map(str, a[from_i:i])) + "|" + ",".join(map(str, b[from_j:j])))
-            from_i, from_j = i, j
-    return ";".join(groups), len(groups), links
+class Aligned:
+    """The tokens of some texts in a row, a and b, by groups and windows. Both cover the same bytes; ends hold the byte at
+    which each token ends."""
+
+    def __init__(self, a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray, spaced_a: np.ndarray, spaced_b: np.ndarray, n_ids: int):
+        size = int(ends_a[-1]) + 1 if len(a) else 1
+        in_a, in_b = np.zeros(size, bool), np.zeros(size, bool)
+        in_a[ends_a] = in_b[ends_b] = True
+        last_a, last_b = in_b[ends_a], in_a[ends_b]  # tokens that end a group
+        self.tokens_a, self.tokens_b = np.flatnonzero(last_a) + 1, np.flatnonzero(last_b) + 1  # up to the end of each group
+
+        # Any stretch of bytes without an end lies in one token of each side: a link.
+        stretch = np.flatnonzero(in_a | in_b)
+        of_a, of_b = (np.cumsum(own, dtype=np.int32)[stretch] - own[stretch] for own in (in_a, in_b))
+        self.links = a[of_a].astype(np.int64) << 32 | b[of_b]
+        self.links_to = np.flatnonzero((in_a & in_b)[stretch]) + 1
+
+        # Both sides' ids in the order in which groups are written. The lowest bit tells whether a side of a group ends.
+        self.written = np.empty(len(a) + len(b), np.int32)
+        self.written[np.arange(len(a)) + np.append(0, self.tokens_b)[np.cumsum(last_a) - last_a]] = 2 * a + last_a
+        self.written[np.arange(len(b)) + self.tokens_a[np.cumsum(last_b) - last_b]] = 2 * (b + n_ids) + last_b
+
+        # A window ends with a group if both next tokens begin with a space.
+        before_a, before_b = np.append(spaced_a[1:], True)[: len(a)], np.append(spaced_b[1:], True)[: len(b)]
+        self.windows = np.flatnonzero(before_a[last_a] & before_b[last_b])
+
+    def up_to(self, n_a: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Groups, links and windows among the first n_a tokens of a, which end a window."""
+        groups = np.searchsorted(self.tokens_a, n_a, "right")
+        return groups, np.append(0, self.links_to)[groups], np.searchsorted(self.windows, groups, "left")
 
 
 class Chunk:
-    """The windows of some texts, each aligned once, and the pairs of ids that they link."""
+    """The windows of some texts, each kept once by its ids, and the pairs of ids that they link."""
 
     def __init__(self, number: int):
         self.number, self.size = number, 0
-        self.seen: dict[tuple[bytes, bytes], int] = {}
+        self.seen: dict[bytes, int] = {}
         self.groups: list[str] = []
-        self.n_groups: list[int] = []
-        self.n_links: list[int] = []
-        self.links: list[int] = []
-        self.pairs: dict[tuple[int, int], int] = {}
+        self.n_links: list[np.ndarray] = []
+        self.links: list[np.ndarray] = []
         self.times = np.zeros(0, np.int64)
 
-    def find(self, a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray, cut_a: np.ndarray, cut_b: np.ndarray) -> np.ndarray:
-        """The number of each window; cut_a and cut_b hold where windows start and end among the tokens."""
-        out, seen, bytes_a, bytes_b = [], self.seen, a.tobytes(), b.tobytes()
-        from_a, from_b = 0, 0
-        for to_a, to_b in zip(cut_a.tolist(), cut_b.tolist()):
-            key = bytes_a[4 * from_a : 4 * to_a], bytes_b[4 * from_b : 4 * to_b]
-            number = seen.get(key)
-            if number is None:
-                number = seen[key] = len(seen)
-                own_a, own_b = slice(from_a, to_a), slice(from_b, to_b)
-                groups, n, links = align(a[own_a].tolist(), b[own_b].tolist(), ends_a[own_a].tolist(), ends_b[own_b].tolist())
-                self.groups.append(groups)
-                self.n_groups.append(n)
-                self.n_links.append(len(links))
-                self.links += [self.pairs.setdefault(link, len(self.pairs)) for link in links]
-            out.append(number)
-            from_a, from_b = to_a, to_b
-        numbers = np.array(out, np.int32)
+    def find(self, texts: Aligned, written: list[str]) -> np.ndarray:
+        """The number of each window; written has the text of each id in a group."""
+        ends = (texts.tokens_a + texts.tokens_b)[texts.windows]
+        starts, ids = np.append(0, ends)[:-1], texts.written.tobytes()
+        seen, known = self.seen, len(self.seen)
+        numbers = np.array([seen.setdefault(ids[i:j], len(seen)) for i, j in zip((4 * starts).tolist(), (4 * ends).tolist())], np.int32)
         times = np.bincount(numbers, minlength=len(seen))
         times[: len(self.times)] += self.times
         self.times = times
+
+        new, first = np.unique(numbers, return_index=True)
+        first = first[new >= known]
+        ids, text = texts.written.tolist(), written.__getitem__
+        self.groups += ["".join(map(text, ids[i:j])) for i, j in zip(starts[first].tolist(), ends[first].tolist())]
+        to = texts.links_to[texts.windows]
+        n_links = np.diff(to, prepend=0)
+        self.n_links.append(n_links[first].astype(np.int32))
+        is_new = np.zeros(len(numbers), bool)
+        is_new[first] = True  # numbers are given in the order of first places, so links stay in the order of numbers
+        self.links.append(texts.links[np.repeat(is_new, n_links)])
         return numbers
 
     def tables(self):
         """Which pairs each window links, in one row, and the pairs with their counts."""
-        n_links, links = np.array(self.n_links, np.int32), np.array(self.links, np.int32)
-        counts = np.bincount(links, np.repeat(self.times, n_links), len(self.pairs)).astype(np.int64)
-        yield _rows(kind=[WINDOWS], chunk=[self.number], n_links=[len(n_links)], windows=[n_links.tobytes() + links.tobytes()])
-        if self.pairs:
-            a, b = np.array(list(self.pairs), np.int32).T
-            yield _rows(kind=np.full(len(a), PAIR), chunk=np.full(len(a), self.number), pair=np.arange(len(a)), a=a, b=b, n=counts)
+        n_links, links = np.concatenate([np.zeros(0, np.int32), *self.n_links]), np.concatenate([np.zeros(0, np.int64), *self.links])
+        pairs, links = np.unique(links, return_inverse=True)
+        counts = np.bincount(links, np.repeat(self.times, n_links), len(pairs)).astype(np.int64)
+        yield _rows(kind=[WINDOWS], chunk=[self.number], n_links=[len(n_links)], windows=[n_links.tobytes() + links.astype(np.int32).tobytes()])
+        if len(pairs):
+            yield _rows(kind=np.full(len(pairs), PAIR), chunk=np.full(len(pairs), self.number), pair=np.arange(len(pairs)),
+                        a=pairs >> 32, b=pairs & 0xFFFFFFFF, n=counts)
 
 
 def _rows(**columns) -> pa.RecordBatch:
@@ -130,39 +146,29 @@ def _rows(**columns) -> pa.RecordBatch:
 def _aligned(batches, byte_model: bytes, byte_tokens: list[bytes], piece_model: bytes, chunk_windows: int):
     """One row for each text, and for each chunk its tables."""
     encode, pieces = ByteEncoder(byte_model), sentencepiece.SentencePieceProcessor(model_proto=piece_model)
-    sides = [(tokens, np.array(list(map(len, tokens))), np.array([t[:1] == b" " for t in tokens])) for tokens in (byte_tokens, piece_bytes(pieces))]
-    first = TaskContext.get().partitionId() << 32
-    chunk = Chunk(first)
-    for part in parts(batches, "text", pc.binary_length):
-        texts, doc_ids = part["text"].to_pylist(), part["doc_id"].to_pylist()
-        ids = [encode([" " + t for t in texts]), pieces.encode(texts, num_threads=1)]
-        for i, text in enumerate(texts):
-            whole = b" " + text.encode()
-            if not text or any(b"".join(map(tokens.__getitem__, own[i])) != whole for own, (tokens, _, _) in zip(ids, sides)):
+    piece_tokens = piece_bytes(pieces)
+    sides = [(np.array(list(map(len, tokens))), np.array([t[:1] == b" " for t in tokens])) for tokens in (byte_tokens, piece_tokens)]
+    written = [f"{i}{end}" for i in range(len(byte_tokens)) for end in ",|"] + [f"{i}{end}" for i in range(len(piece_tokens)) for end in ",;"]
+    chunk = Chunk(TaskContext.get().partitionId() << 32)
+    for part in parts(batches, "text", pc.binary_length, BATCH_BYTES):
+        texts = part["text"].to_pylist()
+        ids = encode([" " + t for t in texts]), pieces.encode(texts, num_threads=1)
+        for i, text in enumerate(texts):  # the byte-level ids keep all bytes
+            if not text or b"".join(map(piece_tokens.__getitem__, ids[1][i])) != b" " + text.encode():
                 ids[0][i] = ids[1][i] = []
-        flat, ends, cuts = [], [], []
-        for own, (_, length, spaced) in zip(ids, sides):
-            flat.append(np.fromiter(chain.from_iterable(own), np.int32))
-            ends.append(np.cumsum(length[flat[-1]]))
-            cuts.append(np.flatnonzero(np.append(spaced[flat[-1][1:]], True)) if len(flat[-1]) else np.zeros(0, np.int64))
-        _, at_a, at_b = np.intersect1d(ends[0][cuts[0]], ends[1][cuts[1]], assume_unique=True, return_indices=True)
-        cut_a, cut_b = cuts[0][at_a] + 1, cuts[1][at_b] + 1
-        numbers = chunk.find(*flat, *ends, cut_a, cut_b)
+        a, b = (np.fromiter(chain.from_iterable(own), np.int32) for own in ids)
+        aligned = Aligned(a, b, *(np.cumsum(length[own]) for own, (length, _) in zip((a, b), sides)), *(spaced[own] for own, (_, spaced) in zip((a, b), sides)), len(byte_tokens))
+        numbers = chunk.find(aligned, written)
 
         # Every text ends a window, as the next one begins with a space.
-        n_a = [len(x) for x in ids[0]]
-        last = np.searchsorted(cut_a, np.cumsum(n_a), "right").tolist()
-        n_groups, n_links = (np.append(0, np.cumsum(np.array(x, np.int64)[numbers])) for x in (chunk.n_groups, chunk.n_links))
-        start, windows, digests, bounds = 0, [], [], [0, *last]
-        for end in last:
-            own = numbers[start:end]
-            windows.append(own.tobytes())
-            digests.append(hashlib.sha256(";".join(map(chunk.groups.__getitem__, own.tolist())).encode()).hexdigest() if end > start else "")
-            start = end
-        yield _rows(kind=np.full(len(texts), DOC), chunk=np.full(len(texts), chunk.number), doc_id=doc_ids, n_a=n_a, n_b=[len(x) for x in ids[1]],
-                    n_groups=np.diff(n_groups[bounds]), n_links=np.diff(n_links[bounds]), groups_sha256=digests, windows=windows)
-        chunk.size += int(ends[0][-1]) if len(ends[0]) else 0
-        if len(chunk.seen) >= chunk_windows or chunk.size >= CHUNK_BYTES:
+        n_a = np.array(list(map(len, ids[0])))
+        n_groups, n_links, last = (np.diff(n, prepend=0) if i < 2 else np.append(0, n) for i, n in enumerate(aligned.up_to(np.cumsum(n_a))))
+        own = [numbers[i:j] for i, j in zip(last.tolist(), last[1:].tolist())]
+        digests = [hashlib.sha256("".join(map(chunk.groups.__getitem__, w.tolist()))[:-1].encode()).hexdigest() if len(w) else "" for w in own]
+        yield _rows(kind=np.full(len(texts), DOC), chunk=np.full(len(texts), chunk.number), doc_id=part["doc_id"], n_a=n_a, n_b=list(map(len, ids[1])),
+                    n_groups=n_groups, n_links=n_links, groups_sha256=digests, windows=[w.tobytes() for w in own])
+        chunk.size += sum(map(len, texts))
+        if len(chunk.seen) >= chunk_windows or chunk.size >= CHUNK_SIZE:
             yield from chunk.tables()
             chunk = Chunk(chunk.number + 1)
     yield from chunk.tables()

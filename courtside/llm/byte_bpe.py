@@ -52,6 +52,8 @@ def as_letters(data: bytes) -> str:
 
 def build_model(tokens: list[bytes]) -> bytes:
     """The sentencepiece model of a byte-level vocabulary, serialised. A token's id is its rank."""
+    if not {bytes([b]) for b in range(256)} <= set(tokens):
+        raise ValueError("a byte-level vocabulary has a token for each byte")
     model = model_format.ModelProto()
     for rank, token in enumerate(tokens):
         model.pieces.add(piece=as_letters(token), score=-float(rank), type=model_format.ModelProto.SentencePiece.NORMAL)
@@ -105,13 +107,13 @@ def decoding_table(model: bytes) -> list[bytes]:
     return [(np.frombuffer(p.piece.encode("utf-32-le"), "<u4") - FIRST_LETTER).astype(np.uint8).tobytes() for p in pieces if p.type == p.NORMAL]
 
 
-def parts(batches, column: str, size):
-    """Slices of the batches that hold about BATCH_BYTES by the sizes of a column, or one row of more."""
+def parts(batches, column: str, size, limit: int = BATCH_BYTES):
+    """Slices of the batches that hold about limit by the sizes of a column, or one row of more."""
     for batch in batches:
         ends = np.cumsum([0, *size(batch[column]).to_pylist()])
         start = 0
         while start < len(batch):
-            end = max(start + 1, int(np.searchsorted(ends, ends[start] + BATCH_BYTES, "right")) - 1)
+            end = max(start + 1, int(np.searchsorted(ends, ends[start] + limit, "right")) - 1)
             yield batch.slice(start, end - start)
             start = end
 
