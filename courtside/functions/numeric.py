@@ -59,6 +59,11 @@ def season_start(as_of: dt.date) -> dt.date:
     return dt.date(year, 8, 1)
 
 
+def season_year(c: Column | str) -> Column:
+    """The year in which the season of a date starts (see season_start)."""
+    return F.year(F.add_months(_col(c), -7))
+
+
 def to_date(value) -> dt.date:
     if isinstance(value, dt.datetime):
         return value.date()

@@ -23,30 +23,32 @@ TIERS = ("Low", "Mid", "High")
 CLUSTERS = tuple(range(6))
 
 
-def offense_per48(offense_hist: DataFrame) -> DataFrame:
-    """Per team: sum(stat) / (sum(mp) / 5) * 48 for the nine rate stats."""
-    agg = offense_hist.groupBy("team").agg(
+def offense_per48(offense_hist: DataFrame, per: tuple = ()) -> DataFrame:
+    """Per team: sum(stat) / (sum(mp) / 5) * 48 for the nine rate stats. ``per``
+    names columns that keep several histories apart, such as their slate date."""
+    agg = offense_hist.groupBy(*per, "team").agg(
         F.sum(F.col("mp").cast("decimal(20,1)")).cast("double").alias("__mp"),
         *[F.sum(c).cast("double").alias(f"__{c}") for c in RATE_STATS],
     )
     return agg.select(
-        "team",
+        *per, "team",
         *[safe_ratio(F.col(f"__{c}"), F.col("__mp") / F.lit(5.0)).__mul__(F.lit(48.0)).alias(c) for c in RATE_STATS],
     )
 
 
-def defense_allowances(defense_hist: DataFrame, offense_rates: DataFrame) -> DataFrame:
+def defense_allowances(defense_hist: DataFrame, offense_rates: DataFrame, per: tuple = ()) -> DataFrame:
     """Per team: the unweighted mean over its games of (per-48 rate allowed in
     the game - that opponent's season rate), for each rate stat. Games whose
-    opponent has no rate are skipped; positive means a generous defense."""
-    rates = offense_rates.select(F.col("team").alias("__ot"), *[F.col(c).alias(f"__r_{c}") for c in RATE_STATS])
-    j = defense_hist.join(rates, defense_hist["opp"] == rates["__ot"], "inner")
+    opponent has no rate are skipped; positive means a generous defense.
+    ``per`` is as in offense_per48."""
+    rates = offense_rates.select(*per, F.col("team").alias("opp"), *[F.col(c).alias(f"__r_{c}") for c in RATE_STATS])
+    j = defense_hist.join(rates, [*per, "opp"], "inner")
     diffs = [
         (safe_ratio(F.col(c).cast("double"), F.col("mp") / F.lit(5.0)) * F.lit(48.0) - F.col(f"__r_{c}")).alias(c)
         for c in RATE_STATS
     ]
-    per_game = j.select("team", *diffs)
-    return per_game.groupBy("team").agg(*[F.avg(c).alias(c) for c in RATE_STATS])
+    per_game = j.select(*per, "team", *diffs)
+    return per_game.groupBy(*per, "team").agg(*[F.avg(c).alias(c) for c in RATE_STATS])
 
 
 def defense_vs_position(games_hist: DataFrame) -> DataFrame:

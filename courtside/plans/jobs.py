@@ -22,23 +22,24 @@ from courtside.sources.sinks import archive_store, stored_by_date
 def ingest_player_games(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Typed, scored, de-duplicated player games with canonical keys,
     written by game_date under ``store`` (by default the archive's own, which the
-    nightly replay keeps current) and returned as stored."""
+    nightly replay keeps current) and returned as stored. The table is replaced as
+    a whole, so a date that has left the input is gone from it too."""
     path = f"{store or archive_store(spark, folder)}/player_games"
-    return stored_by_date(Archive(spark, folder).player_games, path)
+    return stored_by_date(Archive(spark, folder).player_games, path, whole=True)
 
 
 def ingest_team_offense(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Per team and game: offensive totals, possessions, team fantasy points;
     written by game_date and returned as stored."""
     path = f"{store or archive_store(spark, folder)}/team_offense"
-    return stored_by_date(Archive(spark, folder).team_offense, path)
+    return stored_by_date(Archive(spark, folder).team_offense, path, whole=True)
 
 
 def ingest_team_defense(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Per team and game: the opponent's offensive totals (what was allowed);
     written by game_date and returned as stored."""
     path = f"{store or archive_store(spark, folder)}/team_defense"
-    return stored_by_date(Archive(spark, folder).team_defense, path)
+    return stored_by_date(Archive(spark, folder).team_defense, path, whole=True)
 
 
 def box_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,9 +72,8 @@ def roster_positions(spark: SparkSession, folder: str) -> DataFrame:
 # -- salaries, lines, minutes -------------------------------------------------
 def salary_history(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Dated salaries of both sites, one row per site, date and player,
-    written by game_date (a re-run replaces only the dates it carries) and
-    returned as stored."""
-    return stored_by_date(Archive(spark, folder).salaries, store or f"{archive_store(spark, folder)}/salaries")
+    written by game_date, replacing the table, and returned as stored."""
+    return stored_by_date(Archive(spark, folder).salaries, store or f"{archive_store(spark, folder)}/salaries", whole=True)
 
 
 def salary_tiers(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,10 +93,11 @@ def priced_player_games(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_game_lines(spark: SparkSession, folder: str, cutoff=None, store: str | None = None) -> DataFrame:
-    """Latest bookmaker line per team and date (at or before cutoff),
-    written by game_date (a later refresh overwrites the dates it carries) and
-    returned as stored."""
-    return stored_by_date(Archive(spark, folder).game_lines(cutoff), store or f"{archive_store(spark, folder)}/game_lines")
+    """Latest bookmaker line per team and date (at or before cutoff), written by
+    game_date and returned as stored. With a cutoff only the dates that have
+    lines by then are overwritten and returned; without one the table is replaced."""
+    path = store or f"{archive_store(spark, folder)}/game_lines"
+    return stored_by_date(Archive(spark, folder).game_lines(cutoff), path, whole=cutoff is None)
 
 
 def matchups(spark: SparkSession, folder: str) -> DataFrame:

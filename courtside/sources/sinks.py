@@ -8,6 +8,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courtside.session import checkpoint_root
 
@@ -60,10 +61,15 @@ def archive_store(spark: SparkSession, folder: str) -> str:
 
 
 def stored_by_date(df: DataFrame, path: str, partition_by: str = "game_date", whole: bool = False) -> DataFrame:
-    """Write df partitioned by date (see write_daily) and return the stored
-    rows, read back with df's own schema and column order."""
+    """Write df partitioned by date (see write_daily) and return its stored
+    rows, read back with df's own schema and column order. Dates that only
+    earlier runs wrote stay stored but are not returned."""
     write_daily(df, path, partition_by, whole)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    rows = df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    if whole:
+        return rows
+    dates = df.select(F.col(partition_by).alias("__date")).distinct()
+    return rows.join(dates, rows[partition_by] == dates["__date"], "left_semi")
 
 
 def stored_table(df: DataFrame, path: str) -> DataFrame:
