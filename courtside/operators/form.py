@@ -17,15 +17,15 @@ def season_usage(games_hist: DataFrame) -> DataFrame:
     )
 
 
-def first_n_games(games_hist: DataFrame, n: int = 10, order: str = "earliest") -> DataFrame:
+def first_n_games(games_hist: DataFrame, n: int = 10, order: str = "earliest", per: tuple = ()) -> DataFrame:
     """Each player's first n games by date (latest n with order='latest'), ties
-    on a date broken by game_id. The rank-limited window lets Spark apply the
+    on a date broken by game_id; ``per`` names columns that keep several histories apart. The rank-limited window lets Spark apply the
     per-player limit before the sort completes (window group limit)."""
     if order not in ("earliest", "latest"):
         raise ValueError("order must be 'earliest' or 'latest'")
     by_date = F.col("game_date").asc() if order == "earliest" else F.col("game_date").desc()
     by_id = F.col("game_id").asc() if order == "earliest" else F.col("game_id").desc()
-    w = Window.partitionBy("player").orderBy(by_date, by_id)
+    w = Window.partitionBy(*per, "player").orderBy(by_date, by_id)
     return games_hist.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") <= n).drop("__rn")
 
 

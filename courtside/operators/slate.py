@@ -92,7 +92,7 @@ def blend(df: DataFrame, model_col: str = "model_fp", vendor_col: str = "vendor_
     }).withColumn("blend_value", value_per_1000(F.col("blend_fp"), sal))
 
 
-def ranked(df: DataFrame, by: str = "blend_value") -> DataFrame:
+def ranked(df: DataFrame, by: str = "blend_value", within: tuple = ()) -> DataFrame:
     """A rank column: by descending, nulls last, then player. Numbered with a
     distributed sort, since a day's slate grows with the archive."""
-    return rank_rows(df, [F.col(by).desc_nulls_last(), F.col("player")])
+    return rank_rows(df, [F.col(by).desc_nulls_last(), F.col("player")], within)

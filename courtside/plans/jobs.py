@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.operators import accuracy, consensus, facts, form, keys, lines, pricing, ratings, vendor
+from courtside.functions.scoring import SCORED_STATS
+from courtside.operators import accuracy, aliases, consensus, facts, form, grouping, keys, lines, pricing, ratings, vendor
 from courtside.operators.facts import PLAYER_GAME_COLUMNS
 from courtside.plans import extraction
 from courtside.plans.archive import Archive
-from courtside.sources.sinks import archive_store, stored_by_date
+from courtside.sources.sinks import archive_store, materialize, stored_by_date, stored_table
 
 
 # -- ingest -----------------------------------------------------------------
@@ -64,6 +65,18 @@ def team_code_keys(spark: SparkSession, folder: str) -> DataFrame:
     return keys.team_code_keys(Archive(spark, folder).inputs)
 
 
+def alias_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Player keys in the salary, minutes and vendor feeds that match nobody who
+    ever played, each with the player it most likely means."""
+    a = Archive(spark, folder)
+    i = a.inputs
+    listed = a.salaries.select("player", "game_date").unionByName(
+        keys.with_player_key(i.minutes_feeds, "player", "key", i.name_aliases).select(F.col("key").alias("player"), "game_date")
+    ).unionByName(vendor.keyed_sheets(i.vendor_sheets, i.position_aliases, i.name_aliases).select("player", "game_date"))
+    played = materialize(a.player_games.select("player", "game_date").distinct())
+    return aliases.suggest_aliases(materialize(listed.where("player IS NOT NULL").distinct()), played)
+
+
 def roster_positions(spark: SparkSession, folder: str) -> DataFrame:
     """One current team and position (g, wing, big) per player."""
     return Archive(spark, folder).roster_dim
@@ -202,10 +215,14 @@ def value_by_position(spark: SparkSession, folder: str, as_of=None) -> DataFrame
     return ratings.value_by_position(a.history(a.priced_games, d), _slate_teams(a, d))
 
 
-def value_by_cluster(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
-    """Mean value conceded by each slate team per salary tier and cluster."""
+def value_by_cluster(spark: SparkSession, folder: str, as_of=None, clusters: str | None = None) -> DataFrame:
+    """Mean value conceded by each slate team per salary tier and cluster.
+    ``clusters`` is the path of a table that stands in for player_clusters,
+    such as the one that group_players writes."""
     a = Archive(spark, folder)
     d = a.slate_date(as_of)
+    if clusters is not None:
+        a.inputs.player_clusters = spark.read.parquet(clusters)
     return ratings.value_by_cluster(a.history(a.priced_games, d), a.clusters, _slate_teams(a, d))
 
 
@@ -246,7 +263,15 @@ def stat_moments(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     return form.stat_moments(a.history(a.player_games, a.slate_date(as_of)))
 
 
+def group_players(spark: SparkSession, folder: str, as_of=None, seed: int = 7, store: str | None = None) -> DataFrame:
+    """The season's regular players in six groups of similar production, written
+    as a table that can stand in for player_clusters."""
+    means = [f"{s}_mean" for s in SCORED_STATS]
+    groups = grouping.group_players(stat_moments(spark, folder, as_of).select("player", *means), means, seed)
+    return stored_table(groups, store or f"{archive_store(spark, folder)}/player_groups")
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in (
     "DataFrame", "SparkSession", "F", "Archive", "annotations", "PLAYER_GAME_COLUMNS",
-    "accuracy", "extraction", "consensus", "facts", "form", "keys", "lines", "pricing", "ratings", "vendor",
+    "SCORED_STATS", "accuracy", "aliases", "extraction", "consensus", "facts", "form", "grouping", "keys", "lines", "pricing", "ratings", "vendor",
 )]
