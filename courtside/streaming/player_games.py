@@ -60,22 +60,25 @@ class PlayerGamesUpsert:
         write_daily(games, self.games_path)
 
 
+def stored_rows(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stored table as a stream of its files, in one batch unless files_per_batch limits it."""
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if is_file(spark, path):
+        # The file source watches folders or glob patterns; a single stored
+        # file is watched as a one-file pattern.
+        path = path[:-1] + "[" + path[-1] + "]"
+    return reader.parquet(path)
+
+
 def run_player_games_stream(spark: SparkSession, box_lines_path: str, store: str, checkpoint: str,
                             rosters: DataFrame, position_aliases: DataFrame, name_aliases: DataFrame,
                             files_per_batch: int | None = None) -> None:
     """Consume every box-line file available at box_lines_path and stop, in
     one batch unless files_per_batch limits it. Restarting with the same store and checkpoint resumes where it stopped."""
     ensure_checkpoint_dir(spark, os.path.join(store, "_rdd_checkpoints"))
-    schema = spark.read.parquet(box_lines_path).schema
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    source = box_lines_path
-    if is_file(spark, box_lines_path):
-        # The file source watches folders or glob patterns; a single stored
-        # file is watched as a one-file pattern.
-        source = box_lines_path[:-1] + "[" + box_lines_path[-1] + "]"
-    stream = reader.parquet(source)
+    stream = stored_rows(spark, box_lines_path, files_per_batch)
     handler = PlayerGamesUpsert(store, rosters, position_aliases, name_aliases)
     query = (
         stream.writeStream.foreachBatch(handler)
