@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -25,16 +26,22 @@ NOT_TEXT = frozenset("script style noscript template svg math iframe object canv
 NOT_MAIN = frozenset("nav header footer aside form dialog menu".split())
 BLOCKS = frozenset("address article aside blockquote body caption dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 IN_HEAD = frozenset("base link meta noscript script style template title".split())
-# Words in class, id or role that mark what is around an article.
-AROUND = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|comments?|reader-comments?|disqus|replies|sidebar|side-bar|related|share|sharing|social|newsletter|subscribe|popup|modal|breadcrumbs?|menu|navbar|navigation|nav|footer|header|masthead|pagination|widget)(?:$|[\s_-])", re.I)
+# Words in class, id or role that mark what is around an article: the first wherever they are, the second inside an
+# article only as a name of their own, the third there only for elements that are mostly links.
+FOREIGN = r"ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|comments?|reader-comments?|disqus|replies|sidebar|side-bar|related|newsletter|subscribe|popup|modal"
+BESIDE = r"banner|notice|share|sharing|social|breadcrumbs?|navbar|navigation|nav|footer|masthead|pagination|widget"
+AROUND = re.compile(rf"(?:^|[\s_-])(?:{FOREIGN}|{BESIDE}|menu|header)(?:$|[\s_-])", re.I)
+NEVER_MAIN = re.compile(rf"(?:^|[\s_-])(?:{FOREIGN})(?:$|[\s_-])|(?:^|\s)(?:{BESIDE})(?:$|\s)", re.I)
 PARAGRAPH_ENDS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th".split())
 
 
 class Node:
-    __slots__ = ("tag", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "left_out", "around", "density", "total")
+    __slots__ = ("tag", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "left_out", "marks", "block", "density", "total")
 
-    def __init__(self, tag: str, parent: Node | None, left_out: bool, around: bool = False):
-        self.tag, self.parent, self.left_out, self.around = tag, parent, left_out, around
+    def __init__(self, tag: str, parent: Node | None, left_out: bool, marks: str = ""):
+        """marks: class, id and role of an element that may be around the article, else empty."""
+        self.tag, self.parent, self.left_out, self.marks = tag, parent, left_out, marks
+        self.block: Node = self if parent is None or tag in BLOCKS else parent.block  # the innermost one around its text
         self.parts: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
@@ -45,6 +52,13 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Node("html", None, False)
         self.all = [self.root]
+        self.open: Counter[str] = Counter()
+
+    def go_up(self, to: Node) -> None:
+        """End all open elements below one of them."""
+        while self.at is not to:
+            self.open[self.at.tag] -= 1
+            self.at = self.at.parent
 
     def handle_starttag(self, tag, attrs):
         if tag == "body" or self.at.tag == "head" and tag not in IN_HEAD and tag not in ("html", "head"):
@@ -52,17 +66,16 @@ class TreeBuilder(HTMLParser):
         if tag in ("html", "body"):
             return
         if tag in BLOCKS:  # a block ends an open paragraph, and an item ends the one before it
-            node = self.at
-            while node.parent and node.tag not in BLOCKS:
-                node = node.parent
+            node = self.at.block
             if node.tag == "p" or node.tag == tag and tag in PARAGRAPH_ENDS:
-                self.at = node.parent
+                self.go_up(node.parent)
         marks = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        node = Node(tag, self.at, tag in NOT_TEXT or tag in NOT_MAIN, bool(marks and AROUND.search(marks)))
+        node = Node(tag, self.at, tag in NOT_TEXT or tag in NOT_MAIN, marks if AROUND.search(marks) else "")
         self.at.parts.append(node)
         self.all.append(node)
         if tag not in VOID:
             self.at = node
+            self.open[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -70,19 +83,15 @@ class TreeBuilder(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
-        node = self.at
-        while node.parent and node.tag != tag:
-            node = node.parent
-        if node.parent:
-            self.at = node.parent
+        if self.open[tag] > 0:
+            node = self.at
+            while node.tag != tag:
+                node = node.parent
+            self.go_up(node.parent)
 
     def end_head(self):
         """Leave an open head: its end tag is optional."""
-        node = self.at
-        while node and node.tag != "head":
-            node = node.parent
-        if node:
-            self.at = node.parent
+        self.handle_endtag("head")
 
     def handle_data(self, data):
         if self.at.tag == "head" and data.strip():
@@ -95,17 +104,21 @@ def leave_out_around(nodes: list[Node]) -> None:
     wrap it: they contain the article the page names, or most of its text outside links.
 
     The named article is the article element with most such text, or else the main element. What lies
-    outside of it is no wrapper, however long: readers may write more than the author."""
-    if not any(node.around for node in nodes):
+    outside of it is no wrapper, however long: readers may write more than the author. Inside of it a name such as
+    entry-header or a list of class menu says little, so these are left out only if most of their text is links."""
+    if not any(node.marks for node in nodes):
         return
-    plain = dict.fromkeys(nodes, 0)
+    plain, linked = dict.fromkeys(nodes, 0), dict.fromkeys(nodes, 0)
     for node in reversed(nodes):
-        if node.left_out or node.tag == "a":
-            plain[node] = 0
+        if node.left_out:
+            plain[node] = linked[node] = 0
             continue
         plain[node] += sum(len(p.strip()) for p in node.parts if isinstance(p, str))
+        if node.tag == "a":
+            plain[node], linked[node] = 0, plain[node] + linked[node]
         if node.parent:
             plain[node.parent] += plain[node]
+            linked[node.parent] += linked[node]
     named = next((max(found, key=plain.get) for tag in ("article", "main") if (found := [n for n in nodes if n.tag == tag and plain[n]])), None)
     wrappers, node = set(), named
     while node:
@@ -115,8 +128,9 @@ def leave_out_around(nodes: list[Node]) -> None:
     for node in nodes:
         if node.parent in inside:
             inside.add(node)
-        if node.around and node not in wrappers and not (node in inside and 2 * plain[node] > plain[nodes[0]]):
-            node.left_out = True
+        if not node.marks or node in wrappers or node in inside and 2 * plain[node] > plain[nodes[0]]:
+            continue
+        node.left_out = named is None or node not in inside or bool(NEVER_MAIN.search(node.marks)) or linked[node] > plain[node]
 
 
 def measure(nodes: list[Node]) -> None:
