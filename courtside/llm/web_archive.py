@@ -189,7 +189,8 @@ def _read(batches):
 def read_packages(packages: DataFrame) -> DataFrame:
     """One row per record of the packages named in the column package: page_id, url (as it was written),
     record_type, payload_bytes, payload_digest, refers_to and html (null for revisits)."""
-    return packages.select("package").repartition("package").mapInArrow(_read, SCHEMA)
+    # The rows are few and tiny, the packages large: with a number given, tasks aren't merged.
+    return packages.select("package").repartition(max(1, packages.count()), "package").mapInArrow(_read, SCHEMA)
 
 
 def archived_pages(spark, folder: str) -> DataFrame:
