@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections import Counter
 from functools import partial
@@ -30,17 +31,27 @@ END_ID = 2
 STEPS = 1200
 # The rule by which the byte-level vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_SPACE = re.compile(r"\s{10000}")
 SPECIAL = {"<|endoftext|>": 50256}
 
 
 def load_tokenizer(folder: str):
-    """text -> ids of the vocabulary in byte_bpe_50k.json, read from its rank file: the same ids, sooner."""
+    """text -> ids of the vocabulary in byte_bpe_50k.json, read from its rank file: the same ids, sooner. Long runs of
+    white space are more than that library's split can take, so texts with one go to the tokenizer file itself."""
     import tiktoken
+    from tokenizers import Tokenizer
 
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
     encoding = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
-    return partial(encoding.encode, allowed_special="all")
+    whole = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+
+    def encode(text: str) -> list[int]:
+        if LONG_SPACE.search(text):
+            return whole.encode(text, add_special_tokens=False).ids
+        return encoding.encode(text, allowed_special="all")
+
+    return encode
 
 
 def cut(n_ids: int, capacity: int) -> list[tuple[int, int]]:
