@@ -104,7 +104,12 @@ def minutes_consensus(minutes_feeds: DataFrame, name_aliases: DataFrame, missing
     """Per date and player: each feed's minutes (0 when absent or null), their
     mean (mp) and minimum (mp_low). With ``missing='skip'`` absent feeds are
     left out of the mean and minimum instead of counting as 0."""
-    filled = fill_empty_feeds(latest_feed_rows(minutes_feeds, name_aliases))
+    return blended_minutes(latest_feed_rows(minutes_feeds, name_aliases), missing)
+
+
+def blended_minutes(latest: DataFrame, missing: str = "zero") -> DataFrame:
+    """The consensus of minutes_consensus from one row per source, date and player."""
+    filled = fill_empty_feeds(latest)
     wide = filled.groupBy("game_date", "player").agg(
         *[F.max(F.when(F.col("source") == s, F.col("minutes"))).alias(f"__{s}") for s in FEEDS],
         *[F.max((F.col("source") == s).cast("int")).alias(f"__in_{s}") for s in FEEDS],

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from courtside.operators import consensus, facts, form, lines, models, pricing, ratings, sampling, slate, vendor
 from courtside.operators.models import PLAYER_FEATURES, TEAM_FEATURES
 from courtside.plans.archive import Archive
-from courtside.sources.sinks import export_table, materialize, new_run_folder, stored_table
+from courtside.sources.sinks import archive_store, export_table, materialize, new_run_folder, replace_date, stored_table
 
 
 # What a day takes from the season's history. It stays the same all day.
@@ -291,9 +291,18 @@ def build_slate(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     return _day(spark, folder, as_of).slate
 
 
-def projection_sheet(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
-    """The daily sheet: the slate with model and blended projections, ranked."""
-    return _day(spark, folder, as_of).sheet
+def stored_sheet(day: Day, store: str | None = None) -> DataFrame:
+    """Write the day's sheet under its date, replacing an earlier one, and
+    return the stored rows. Other dates' sheets stay as they are."""
+    path = store or f"{archive_store(day.spark, day.a.folder)}/sheets"
+    replace_date(day.sheet, path, day.as_of)
+    return day.spark.read.schema(day.sheet.schema).parquet(f"{path}/game_date={day.as_of}")
+
+
+def projection_sheet(spark: SparkSession, folder: str, as_of=None, store: str | None = None) -> DataFrame:
+    """The daily sheet: the slate with model and blended projections, ranked,
+    stored under its date in ``store`` (by default the archive's)."""
+    return stored_sheet(_day(spark, folder, as_of), store)
 
 
 def blend_projections(spark: SparkSession, folder: str, as_of=None) -> DataFrame:

@@ -6,7 +6,7 @@ import shutil
 from pyspark.sql import functions as F
 
 from compare import rows_of
-from courtside.plans import refresh
+from courtside.plans import daily, refresh
 from courtside.plans.archive import Archive
 from courtside.plans.daily import Day
 
@@ -35,3 +35,13 @@ def test_later_minutes_change_the_sheet_without_the_history(spark, data_root, sc
     newer.write.mode("append").parquet(os.path.join(later, "minutes_feeds.parquet"))
     after = refresh.intraday_refresh(spark, later, day.as_of, morning).where(F.col("player") == player).first()
     assert after["mp"] == 47.0
+
+
+def test_the_sheet_is_stored_under_its_date(spark, data_root, scratch_dir):
+    folder = os.path.join(data_root, "sf0.001")
+    last = Archive(spark, folder).slate_date()
+    spark.createDataFrame([("somebody",)], "player string").write.parquet(f"{scratch_dir}/game_date=2000-01-01")
+    for _ in range(2):  # a second run replaces the sheet
+        sheet = daily.projection_sheet(spark, folder, last, scratch_dir)
+    assert _rows(spark.read.parquet(f"{scratch_dir}/game_date={last}")) == _rows(sheet) and sheet.count()
+    assert spark.read.parquet(f"{scratch_dir}/game_date=2000-01-01").count() == 1
