@@ -5,8 +5,9 @@ How many pieces there are of each length is all that packing depends on, and tha
 multiset of lengths that fits one sequence, and the program asks how often to use each so that all pieces
 have a place in the fewest sequences. Multiplicative weights solve it: lengths that are covered poorly so
 far weigh more, a knapsack dynamic program finds the configuration of most weight, and that one is used
-more. The solution is rounded down to whole sequences, and the few pieces that this leaves go where they
-fit best. Every piece then looks up its place by its number among the pieces of its length.
+more. Of the solution a part is rounded down to whole sequences without any room left, so that none is wasted and
+pieces of all lengths remain; then the program is solved again for these. What is left in the end goes where it
+fits best. Every piece then looks up its place by its number among the pieces of its length.
 """
 
 from __future__ import annotations
@@ -28,7 +29,10 @@ from courtside.llm.common import read_table, stored, text_rows
 
 CAPACITY = 1024
 END_ID = 2
-STEPS = 1200
+# The program is solved so many times, in so many steps each, and this share of each solution is used.
+ROUNDS, STEPS, SHARE = 4, 400, 0.5
+# How much a full sequence counts beside the weights of lengths when configurations are chosen.
+FULLNESS = 10.0
 # The rule by which the byte-level vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LONG_SPACE = re.compile(r"\s{10000}")
@@ -93,34 +97,37 @@ def best_configuration(weights: np.ndarray, capacity: int) -> list[int]:
     return out
 
 
-def solve(demand: np.ndarray, capacity: int, steps: int = STEPS) -> list[tuple[tuple[int, ...], int]]:
-    """Configurations and how often to use each, so that demand[i] pieces of length i + 1 have a place."""
-    left = demand.astype(np.int64).copy()
-    wanted = left > 0
-    use: Counter = Counter()
-    if not wanted.any():
-        return []
-    need, covered = np.maximum(left, 1).astype(float), np.zeros(len(left))
-    rate = 2 * np.log(wanted.sum() + 1) + 8
+def fractions(demand: np.ndarray, capacity: int, steps: int = STEPS) -> list[tuple[tuple[int, ...], float]]:
+    """Configurations and how often to use each, in fractions, so that all lengths are covered about equally often."""
+    wanted, use = demand > 0, Counter()
+    need, covered = np.maximum(demand, 1).astype(float), np.zeros(len(demand))
+    rate, fullness = 2 * np.log(wanted.sum() + 1) + 8, FULLNESS * np.arange(1, len(demand) + 1) / capacity
     for _ in range(steps):
-        behind = np.exp(-rate * (covered - covered[wanted].min()))
-        config = best_configuration(np.where(wanted, behind / need, 0), capacity)
-        amount = np.bincount(config, minlength=len(left) + 1)[1:]
+        behind = np.where(wanted, np.exp(-rate * (covered - covered[wanted].min())) / need, 0)
+        config = best_configuration(np.where(wanted, behind / behind.max() + fullness, 0), capacity)
+        amount = np.bincount(config, minlength=len(demand) + 1)[1:]
         part = amount > 0
         times = (need[part] / amount[part]).min() / 4
         use[tuple(config)] += times
         covered += times * amount / need
         if covered[wanted].min() >= 8:
             break
-    scale = 1 / max(covered[wanted].mean(), 1e-9)
-    out = []
-    for config, times in use.most_common():
-        amount = np.bincount(config, minlength=len(left) + 1)[1:]
-        part = amount > 0
-        whole = int(min(times * scale, (left[part] // amount[part]).min()))
-        if whole:
-            left -= whole * amount
-            out.append((config, whole))
+    return [(config, times / covered[wanted].mean()) for config, times in use.most_common()]
+
+
+def solve(demand: np.ndarray, capacity: int) -> list[tuple[tuple[int, ...], int]]:
+    """Configurations and how often to use each, so that demand[i] pieces of length i + 1 have a place."""
+    left, out = demand.astype(np.int64), []
+    for _ in range(ROUNDS):
+        if not left.any():
+            break
+        for config, times in fractions(left, capacity):
+            amount = np.bincount(config, minlength=len(left) + 1)[1:]
+            part = amount > 0
+            whole = int(min(SHARE * times, (left[part] // amount[part]).min()))
+            if whole and sum(config) == capacity:
+                left = left - whole * amount
+                out.append((config, whole))
     return out + best_fit(left, capacity)
 
 

@@ -4,6 +4,7 @@ for the tests."""
 import os
 import time
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -48,6 +49,22 @@ def test_packages_are_read_by_several_tasks(spark):
     assert rows.select(F.spark_partition_id().alias("task")).distinct().count() > 1
 
 
+def test_the_program_places_most_pieces_of_a_large_corpus():
+    own = np.random.default_rng(1)
+    demand = np.bincount(np.minimum(own.lognormal(5.3, 1.0, 300_000).astype(int) + 1, 1024), minlength=1025)[1:]
+    plan, least = packing.solve(demand, 1024), -(-int((demand * np.arange(1, 1025)).sum()) // 1024)
+    placed = sum((np.bincount(config, minlength=1025)[1:] * times for config, times in plan), np.zeros(1024, np.int64))
+    assert (placed == demand).all() and all(sum(config) <= 1024 for config, _ in plan)
+    assert sum(times for _, times in plan) <= 1.001 * least
+    alone = sum(times for _, times in packing.best_fit(demand.copy(), 1024))
+    assert sum(times for _, times in plan) <= 1.001 * alone
+    rest = demand.copy()
+    for config, times in plan:
+        if times > 1 and sum(config) == 1024:
+            rest -= np.bincount(config, minlength=1025)[1:] * times
+    assert 2 * rest.sum() < demand.sum()
+
+
 def test_long_white_space_is_packed(spark):
     folder = os.environ["TOKENIZER_DIR"]
     text = "a" + " " * 1_000_000 + "b"
