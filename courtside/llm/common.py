@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +29,23 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, UPPER, UPPER.lower())
 
 
+def running(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """Each element of an array joined with all before it: join(before, own), which must be associative.
+
+    Each step joins elements twice as far apart as the one before, so n elements take n log n joins."""
+    def step(done: Column, apart: Column) -> Column:
+        return F.when(apart < F.size(done), F.transform(done, lambda own, i: F.when(i >= apart, join(F.get(done, i - apart), own)).otherwise(own))).otherwise(done)
+
+    return F.aggregate(F.array(*[F.lit(1 << k) for k in range(31)]), values, step)
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """name, with as many underscores before it as it takes to differ from the start of all column names."""
+    while any(c.lower().startswith(name.lower()) for c in df.columns):
+        name = f"_{name}"
+    return name
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors see: the session's checkpoint folder, or else one in the warehouse."""
     context = spark.sparkContext
@@ -51,25 +69,26 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def with_keys(docs: DataFrame) -> DataFrame:
-    """docs with the column _key: the doc_id, and for each row without one a number that no other row has.
+def with_keys(docs: DataFrame, key: str = "_key") -> DataFrame:
+    """docs with the column `key`: the doc_id, and for each row without one a number that no other row has.
 
     These numbers lie above all ids, or below them if there is no room above. The rows are stored with them,
     since a second run may number rows in another order."""
-    keyed = docs.withColumn("_key", F.col("doc_id").cast("long"))
-    low, high, n = keyed.agg(F.min("_key"), F.max("_key"), F.count_if(F.col("_key").isNull())).first()
+    part, first = f"{key}_part", f"{key}_first"
+    keyed = docs.withColumn(key, F.col("doc_id").cast("long"))
+    low, high, n = keyed.agg(F.min(key), F.max(key), F.count_if(F.col(key).isNull())).first()
     if not n:
         return keyed
     start = 0 if high is None else high + 1 if high + n < 1 << 63 else low - n
     place = F.monotonically_increasing_id()  # the partition's number, then 33 bits for the row's
-    rows = stored(keyed.where("_key IS NULL").withColumns({"_key": place.bitwiseAND((1 << 33) - 1), "_key_part": F.shiftright(place, 33)}), "keys")
+    rows = stored(keyed.where(F.col(key).isNull()).withColumns({key: place.bitwiseAND((1 << 33) - 1), part: F.shiftright(place, 33)}), "keys")
     starts = []
-    for part, size in sorted(rows.groupBy("_key_part").count().collect()):
-        starts.append((part, start))
+    for number, size in sorted(rows.groupBy(part).count().collect()):
+        starts.append((number, start))
         start += size
-    parts = F.broadcast(docs.sparkSession.createDataFrame(starts, "_key_part long, _key_start long"))
-    numbered = rows.join(parts, "_key_part").withColumn("_key", F.col("_key_start") + F.col("_key")).select(keyed.columns)
-    return keyed.where("_key IS NOT NULL").unionByName(numbered)
+    parts = F.broadcast(docs.sparkSession.createDataFrame(starts, f"{part} long, {first} long"))
+    numbered = rows.join(parts, part).withColumn(key, F.col(first) + F.col(key)).select(keyed.columns)
+    return keyed.where(F.col(key).isNotNull()).unionByName(numbered)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from courtside.llm.common import UPPER, read_table
+from courtside.llm.common import UPPER, read_table, running
 
 # The phrases that count as plain evidence, with their labels.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
@@ -82,16 +82,9 @@ def _starts(words: Column, pattern: Column) -> Column:
     """The number of the first word of each match, from 0, with the match's length in words."""
     whole = F.concat(F.lit("(?<= )"), pattern, F.lit("(?= )"))
     parts = F.arrays_zip(F.split(words, whole, -1).alias("before"), F.regexp_extract_all(words, whole, F.lit(0)).alias("match"))
-    spans = "array<struct<start:int,end:int>>"
-
-    def step(done: Column, part: Column) -> Column:
-        start = done["spaces"] + _n_words(part["before"])
-        end = start + _n_words(part["match"])
-        span = F.struct((start - 1).alias("start"), end.alias("end"))
-        return F.struct(F.coalesce(end, start).alias("spaces"), F.when(part["match"].isNotNull(), F.array_append(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
-
-    begin = F.struct(F.lit(0).alias("spaces"), F.array().cast(spans).alias("spans"))
-    return F.aggregate(parts, begin, step, lambda done: done["spans"])
+    sizes = F.transform(parts, lambda p: F.struct((_n_words(p["before"]) + F.coalesce(_n_words(p["match"]), F.lit(0))).alias("end"), _n_words(p["match"]).alias("size")))
+    places = running(sizes, lambda before, own: F.struct((before["end"] + own["end"]).alias("end"), own["size"].alias("size")))
+    return F.transform(F.filter(places, lambda p: p["size"].isNotNull()), lambda p: F.struct((p["end"] - p["size"] - 1).alias("start"), p["end"].alias("end")))
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:
