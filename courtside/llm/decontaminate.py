@@ -1,22 +1,24 @@
 """Find benchmark items inside documents: a containment search by MinHash, verified exactly.
 
 A document that holds a short item has many more word runs than the item, so their similarity says
-nothing; what counts is the share of the item's runs that the document contains. Under a hash order, any
-document that contains enough of an item must contain one of the item's first few runs (its sketch). How
-many are needed grows with the item's size, so items are partitioned by size, and each partition gets the
+nothing; what counts is the share of the item's runs that the document contains. Whatever the order of an
+item's runs, a document that contains enough of them must contain one of the first few (the item's sketch). The
+runs that the fewest documents have come first, those of like frequency by their hash, so that wording which
+many documents and items share opens no candidates as long as an item has something of its own. How many runs are
+needed grows with the item's size, so items are partitioned by size, and each partition gets the
 sketch length that its largest member needs: no item is missed. Documents that share a sketch run are
 then compared with the item run by run. All of it is Spark SQL functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.llm.common import read_table, stored, text_rows
 
 RUN = 5
-# A sketch table of up to this many rows (16 bytes each) is sent to every executor, a larger one is shuffled.
+# A table of runs of up to this many rows (16 bytes each) is sent to every executor, a larger one is shuffled.
 BROADCAST_ROWS = 500_000
 
 
@@ -38,6 +40,11 @@ def _written_runs() -> Column:
     return F.array_distinct(_runs(lambda i: F.concat_ws(" ", *[F.get(F.col("words"), i + k) for k in range(RUN)])))
 
 
+def _sent(table: DataFrame) -> DataFrame:
+    """table, to be broadcast in a join if its size allows it."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def find_items(docs: DataFrame, items: DataFrame, percent: int = 80) -> DataFrame:
     """Pairs doc_id, item_id in which the document contains at least percent of the item's distinct runs
     of five words, with n_runs (the item's) and n_found.
@@ -49,10 +56,13 @@ def find_items(docs: DataFrame, items: DataFrame, percent: int = 80) -> DataFram
                    .where(F.size("runs") > 0).dropDuplicates(["item_id", "runs"]), "items")
     largest = F.pow(2, F.ceil(F.log2(F.size("hashes"))))
     needed = F.least(F.size("hashes"), (largest - F.ceil(largest * percent / 100) + 1).cast("int"))
-    sketches = stored(tests.select("item_id", F.explode(F.slice("hashes", 1, needed)).alias("hash")).distinct(), "sketches")
-    known = F.broadcast(sketches) if sketches.count() <= BROADCAST_ROWS else sketches
+    runs = stored(tests.select("item_id", F.sha2(F.concat_ws("\n", "runs"), 256).alias("wording"), needed.alias("needed"), F.explode("hashes").alias("hash")), "item_runs")
     hashed = texts.withColumn("words", plain_words(F.col("text"))).select("doc_id", F.explode(_hashed_runs()).alias("hash"))
-    candidates = stored(hashed.join(known, "hash").select("doc_id", "item_id").distinct(), "candidates")
+    hits = stored(hashed.join(_sent(runs.select("hash").distinct()), "hash"), "hits")
+    rarest = Window.partitionBy("item_id", "wording").orderBy(F.coalesce("n_docs", F.lit(0)), "hash")
+    ranked = runs.join(hits.groupBy("hash").agg(F.count("*").alias("n_docs")), "hash", "left").withColumn("place", F.row_number().over(rarest))
+    sketches = stored(ranked.where("place <= needed AND n_docs > 0").select("item_id", "hash").distinct(), "sketches")
+    candidates = stored(hits.join(_sent(sketches), "hash").select("doc_id", "item_id").distinct(), "candidates")
 
     # The words of a document are cut once, however many items it may hold.
     wanted = candidates.join(tests.select("item_id", "runs"), "item_id")

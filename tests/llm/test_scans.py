@@ -1,4 +1,4 @@
-"""Secret and licence scans against plain Python versions. All texts and credentials are made up for the tests."""
+"""Secret, licence and benchmark scans against plain Python versions. All texts and credentials are made up for the tests."""
 
 import random
 import re
@@ -6,7 +6,7 @@ import time
 
 import pytest
 
-from courtside.llm import licenses, secret_scan
+from courtside.llm import decontaminate, licenses, secret_scan
 
 RANDOM = random.Random(11)
 HALF = "abcDEF0123" * 4
@@ -58,3 +58,29 @@ def test_time_grows_with_the_number_of_matches(spark, scan, part):
 
     seconds(2_000)
     assert seconds(40_000) < 12 * max(1, seconds(10_000))  # the square would take 16 times as long
+
+
+def test_benchmark_items_equal_a_plain_version(spark, monkeypatch):
+    common = "which of the following statements is true about"
+    word = lambda: f"w{RANDOM.randrange(400)}"
+    items = [f"{common} {' '.join(word() for _ in range(RANDOM.choice([1, 4, 12, 40])))}" for _ in range(80)] + [common]
+    docs = []
+    for i in range(240):
+        part = RANDOM.choice(items).split()
+        part[RANDOM.randrange(len(part))] = RANDOM.choice([word(), part[0]])
+        docs.append(" ".join([word() for _ in range(30)] + part + [word() for _ in range(30)]) + (f" {common} this" if i % 2 else ""))
+    runs = lambda text: {tuple(text.split()[i : i + 5]) for i in range(len(text.split()) - 4)}
+    expected = {(d, i) for d, text in enumerate(docs) for i, item in enumerate(items) if 100 * len(runs(item) & runs(text)) >= 80 * len(runs(item))}
+    sizes, store = {}, decontaminate.stored
+
+    def counted(df, name):
+        out = store(df, name)
+        sizes[name] = out.count()
+        return out
+
+    monkeypatch.setattr(decontaminate, "stored", counted)
+    table = lambda rows, key: spark.createDataFrame(list(enumerate(rows)), f"{key} long, text string")
+    got = {(r.doc_id, r.item_id) for r in decontaminate.find_items(table(docs, "doc_id"), table(items, "item_id")).collect()}
+    assert got == expected and len(expected) > 100
+    # Beyond the true pairs, the wording that all items share opens few.
+    assert sizes["candidates"] - len(expected) < len(docs) * len(items) / 20
