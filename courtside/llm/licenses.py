@@ -1,14 +1,15 @@
 """Detect licence notices by ordered signature rules.
 
-A rule is a pattern over normalized words, a label and a priority. The few hundred rules come from short
-hand-written templates per licence family. A keyword gates each family: a text without it never meets the
-family's patterns. Detections overlap (an "apache license version 2" also reads as "apache license"), so
-the more important rule wins on equal ground, and what lies inside a longer detection is dropped.
-All of it is Spark SQL functions.
+A rule is a regular expression over normalized words, a label and a priority. The rules are hand-written per
+licence and allow for the forms that versions and wordings take ("GPLv3", "GPL-3.0-only", "GPL version 3"). A
+keyword gates each family: a text without it never meets the family's patterns. Detections overlap (an "apache
+license version 2" also reads as "apache license"): what lies inside a longer detection is dropped, and of two
+neighbours that overlap in part the less important one. All of it is Spark SQL functions.
 """
 
 from __future__ import annotations
 
+import re
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,38 +22,52 @@ PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2
 PHRASE_PRIORITY = 100
 
 # Families: gate keyword, label, templates, and what their fields range over. A field may also fill the keyword and the label.
+GNU = [("gpl", "general"), ("lgpl", "lesser general"), ("lgpl", "library general"), ("agpl", "affero general"), ("gfdl", "free documentation")]
+VERSION = "(?:version |ver |v ?)?"
 FAMILIES = [
-    ("gnu", "{k}-{v}", ["gnu {n} public license version {v}", "gnu {n} public license v{v}", "gnu {n} public license as published by the free software foundation either version {v}"],
-     {"kn": [("gpl", "general"), ("lgpl", "lesser general"), ("lgpl", "library general"), ("agpl", "affero general")], "v": ["1", "2", "2 1", "3"]}),
-    ("gnu", "{k}", ["gnu {n} public license"], {"kn": [("gpl", "general"), ("lgpl", "lesser general"), ("lgpl", "library general"), ("agpl", "affero general")]}),
-    ("{k}", "{k}-{v}", ["{k} {v} 0 only", "{k} {v} 0 or later", "{k}v{v}", "{k} v{v}", "{k} version {v}"], {"k": ["gpl", "lgpl", "agpl"], "v": ["1", "2", "3"]}),
-    ("lgpl", "lgpl-2-1", ["lgpl 2 1 only", "lgpl 2 1 or later", "lgplv2 1", "lgpl v2 1", "lgpl version 2 1"], {}),
-    ("cc", "cc-{k}", ["cc {k} {v} 0", "cc {k} {v} 0 international", "cc {k} {v} 0 unported", "licensed under cc {k}"],
-     {"k": ["by", "by sa", "by nd", "by nc", "by nc sa", "by nc nd"], "v": ["1", "2", "3", "4"]}),
-    ("creative commons", "cc-{k}", ["creative commons {n} {v} 0", "creative commons {n} license", "creative commons {n} international"],
-     {"kn": [("by", "attribution"), ("by sa", "attribution sharealike"), ("by nd", "attribution noderivatives"), ("by nc", "attribution noncommercial"),
-             ("by nc sa", "attribution noncommercial sharealike"), ("by nc nd", "attribution noncommercial noderivatives")], "v": ["1", "2", "3", "4"]}),
-    ("cc0", "cc0", ["cc0 1 0", "cc0 universal", "cc0 public domain dedication"], {}),
-    ("apache", "apache-{v}", ["apache license version {v}", "apache license {v} 0", "apache {v} 0 license", "apache {v} 0"], {"v": ["1", "2"]}),
-    ("apache", "apache", ["apache license", "apache software license"], {}),
-    ("mit", "mit", ["the mit license", "mit license", "mit licensed", "spdx license identifier mit"], {}),
-    ("permission is hereby granted", "mit", ["permission is hereby granted free of charge to any person obtaining a copy"], {}),
-    ("bsd", "bsd-{v}", ["bsd {v} clause", "{n} clause bsd license", "{v} clause bsd license"], {"vn": [("0", "zero"), ("1", "one"), ("2", "two"), ("3", "three"), ("4", "four")]}),
-    ("bsd", "bsd", ["bsd license", "bsd style license"], {}),
+    ("gnu", "{k}-{v}", ["gnu {n} (?:public )?licen[cs]e(?: as published by the free software foundation)?(?: either)? " + VERSION + "{v}(?: 0)?"], {"kn": GNU, "v": ["1", "2", "2 1", "3"]}),
+    ("gnu", "{k}", ["gnu {n} (?:public )?licen[cs]e"], {"kn": GNU}),
+    ("{n} public", "{k}-{v}", ["{n} public licen[cs]e (?:version |ver |v ?){v}(?: 0)?"], {"kn": GNU[:4], "v": ["1", "2", "2 1", "3"]}),
+    ("{k}", "{k}-{v}", ["{k} ?" + VERSION + "{v}(?: 0)?(?: only| or later| or newer| or any later version)?"], {"k": ["gpl", "lgpl", "agpl", "gfdl"], "v": ["1", "2", "2 1", "3"]}),
+    ("{k}", "{k}", ["(?:under|by) the {k}", "{k} licen[cs]ed?"], {"k": ["gpl", "lgpl", "agpl", "gfdl"]}),
+    ("cc", "cc-{k}", ["cc {k} " + VERSION + "[1-4] [05](?: international| unported| generic| [a-z][a-z])?", "licen[cs]ed under (?:a |the )?cc {k}"],
+     {"k": ["by", "by sa", "by nd", "by nc", "by nc sa", "by nc nd"]}),
+    ("creative commons", "cc-{k}", ["creative commons {n} (?:" + VERSION + "[1-4] [05] ?)?(?:international |unported |generic )?(?:public )?licen[cs]e", "creative commons {n} " + VERSION + "[1-4] [05](?: international| unported| generic)?"],
+     {"kn": [("by", "attribution"), ("by sa", "attribution share ?alike"), ("by nd", "attribution no ?deriv(?:ative)?s(?: works)?"), ("by nc", "attribution non ?commercial"),
+             ("by nc sa", "attribution non ?commercial share ?alike"), ("by nc nd", "attribution non ?commercial no ?deriv(?:ative)?s(?: works)?")]}),
+    ("cc0", "cc0", ["cc0(?: 1 0)?(?: universal)?(?: public domain dedication)?"], {}),
+    ("apache", "apache-{v}", ["apache (?:software )?licen[cs]e " + VERSION + "{v}(?: [01])?", "apache " + VERSION + "{v}(?: [01])?(?: licen[cs]ed?)?"], {"v": ["1", "2"]}),
+    ("apache", "apache", ["apache (?:software )?licen[cs]ed?"], {}),
+    ("asl", "apache-2", ["asl ?" + VERSION + "2(?: 0)?"], {}),
+    ("mit", "mit", ["(?:the )?mit(?: x11| expat)? (?:style )?licen[cs]ed?", "licen[cs]e(?: identifier)? mit", "licen[cs]ed under (?:the )?mit"], {}),
+    ("permission is hereby granted", "mit", ["permission is hereby granted free of charge to any person obtaining a copy(?: of this software and associated documentation files)?"], {}),
+    ("permission to use copy modify", "isc", ["permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"], {}),
+    ("bsd", "bsd-{v}", ["bsd (?:{v}|{n}) clause(?: licen[cs]e)?", "(?:{v}|{n}) clause bsd(?: licen[cs]e)?"], {"vn": [("0", "zero"), ("1", "one"), ("2", "two"), ("3", "three"), ("4", "four")]}),
+    ("bsd", "bsd-{v}", ["{n} bsd licen[cs]e"], {"vn": [("2", "simplified"), ("2", "freebsd"), ("3", "new"), ("3", "revised"), ("3", "modified"), ("4", "original")]}),
+    ("bsd", "bsd", ["bsd (?:style |like )?licen[cs]ed?"], {}),
     ("redistribution and use", "bsd", ["redistribution and use in source and binary forms with or without modification are permitted"], {}),
-    ("mozilla", "mpl-{v}", ["mozilla public license version {v}", "mozilla public license v {v}", "mozilla public license {v}"], {"v": ["1 0", "1 1", "2 0"]}),
-    ("eclipse", "epl-{v}", ["eclipse public license version {v}", "eclipse public license v {v}", "eclipse public license {v}"], {"v": ["1 0", "2 0"]}),
-    ("artistic", "artistic-{v}", ["artistic license {v} 0", "artistic license version {v}"], {"v": ["1", "2"]}),
-    ("boost", "bsl-1", ["boost software license version 1 0", "boost software license"], {}),
-    ("isc", "isc", ["isc license", "under the isc license"], {}),
-    ("unlicense", "unlicense", ["the unlicense", "unlicense org"], {}),
-    ("public domain", "public-domain", ["released into the public domain", "dedicated to the public domain", "placed in the public domain"], {}),
+    ("{k}", "{k}-{v}", ["{k} ?" + VERSION + "{v}"], {"k": ["mpl", "epl", "eupl", "cddl", "osl", "afl"], "v": ["1 0", "1 1", "1 2", "2 0", "2 1", "3 0"]}),
+    ("{n}", "{k}-{v}", ["{n} licen[cs]e " + VERSION + "{v}"],
+     {"kn": [("mpl", "mozilla public"), ("epl", "eclipse public"), ("eupl", "european union public"), ("cddl", "common development and distribution"), ("osl", "open software"), ("afl", "academic free")],
+      "v": ["1 0", "1 1", "1 2", "2 0", "2 1", "3 0"]}),
+    ("{n}", "{k}", ["{n} licen[cs]e(?: " + VERSION + "[0-9](?: [0-9])?)?"],
+     {"kn": [("mpl", "mozilla public"), ("epl", "eclipse public"), ("eupl", "european union public"), ("cddl", "common development and distribution"), ("osl", "open software"), ("afl", "academic free"),
+             ("artistic", "artistic"), ("bsl-1", "boost software"), ("isc", "isc"), ("zlib", "zlib(?: libpng)?"), ("openssl", "openssl"), ("php", "php"), ("psf", "python software foundation"),
+             ("postgresql", "postgresql"), ("ms-pl", "microsoft public"), ("ms-rl", "microsoft reciprocal"), ("apsl", "apple public source"), ("ofl", "sil open font"), ("odbl", "open database"),
+             ("odc-by", "open data commons attribution"), ("pddl", "public domain dedication and"), ("ncsa", "university of illinois ncsa open source"), ("x11", "x11"), ("json", "json"),
+             ("vim", "vim"), ("w3c", "w3c software(?: notice and)?"), ("sspl", "server side public"), ("busl", "business source"), ("elastic", "elastic"), ("cpl", "common public"),
+             ("ipl", "ibm public"), ("lppl", "latex project public"), ("qpl", "q public"), ("sleepycat", "sleepycat"), ("zpl", "zope public"), ("ogl", "open government"),
+             ("mulan", "mulan (?:psl|permissive software)"), ("blue-oak", "blue oak model"), ("ecl", "educational community"), ("unicode", "unicode(?: inc)?"), ("beerware", "beer ?ware"), ("upl", "universal permissive")]}),
+    ("wtfpl", "wtfpl", ["wtfpl"], {}),
+    ("unlicense", "unlicense", ["(?:the )?unlicense(?: org)?"], {}),
+    ("public domain", "public-domain", ["(?:released|dedicated|placed|put) (?:in ?to|to|in) the public domain", "this (?:work|file|software|code|text) is in the public domain"], {}),
     ("all rights reserved", "proprietary", ["copyright .{1,80}? all rights reserved", "all rights reserved"], {}),
 ]
+OPTIONAL = r"\(\?:[^()]*\)\?"
 
 
 def rules() -> list[tuple[str, str, str, int]]:
-    """(keyword, pattern, label, priority) of every rule; longer wordings are more important."""
+    """(keyword, pattern, label, priority) of every rule; what asks for more words is more important."""
     out = [(" ".join(phrase.split()[:2]), phrase, label, PHRASE_PRIORITY) for phrase, label in PHRASES.items()]
     for keyword, label, templates, fields in FAMILIES:
         for values in product(*fields.values()):
@@ -62,7 +77,8 @@ def rules() -> list[tuple[str, str, str, int]]:
             dashed = {k: v.replace(" ", "-") for k, v in filled.items()}
             for template in templates:
                 pattern = template.format(**filled) if fields else template
-                out.append((keyword.format(**filled), pattern, label.format(**dashed), len(pattern.split())))
+                gate = re.split(r" ?\(", keyword.format(**filled))[0].removesuffix(" ?ware")
+                out.append((gate, pattern, label.format(**dashed), len(re.sub(OPTIONAL, "", pattern).split())))
     return list(dict.fromkeys(out))
 
 
@@ -78,9 +94,14 @@ def _n_words(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
 
 
+def _whole(pattern: Column) -> Column:
+    """The pattern where it begins and ends with a word."""
+    return F.concat(F.lit("(?<= )(?:"), pattern, F.lit(")(?= )"))
+
+
 def _starts(words: Column, pattern: Column) -> Column:
     """The number of the first word of each match, from 0, with the match's length in words."""
-    whole = F.concat(F.lit("(?<= )"), pattern, F.lit("(?= )"))
+    whole = _whole(pattern)
     parts = F.arrays_zip(F.split(words, whole, -1).alias("before"), F.regexp_extract_all(words, whole, F.lit(0)).alias("match"))
     sizes = F.transform(parts, lambda p: F.struct((_n_words(p["before"]) + F.coalesce(_n_words(p["match"]), F.lit(0))).alias("end"), _n_words(p["match"]).alias("size")))
     places = running(sizes, lambda before, own: F.struct((before["end"] + own["end"]).alias("end"), own["size"].alias("size")))
@@ -97,10 +118,16 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     keywords = sorted({r[0] for r in rules()})
     words = docs.select("doc_id", normalized(F.col("text")).alias("words"))
     gated = words.select("doc_id", "words", F.explode(F.filter(F.array(*[F.when(F.col("words").contains(f" {k}"), F.lit(k)) for k in keywords]), lambda k: k.isNotNull())).alias("keyword"))
-    found = gated.join(F.broadcast(table), "keyword").where(F.col("words").contains(F.col("pattern")) | F.col("pattern").contains("{1,80}"))
+    found = gated.join(F.broadcast(table), "keyword").where(F.regexp_like("words", _whole(F.col("pattern"))))
     found = found.select("doc_id", "label", "priority", F.inline(_starts(F.col("words"), F.col("pattern")))).distinct()
     by_place = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), F.desc("priority"), "label").rowsBetween(Window.unboundedPreceding, -1)
-    return found.withColumn("reach", F.max("end").over(by_place)).where("reach IS NULL OR end > reach").drop("reach")
+    longest = found.withColumn("reach", F.max("end").over(by_place)).where("reach IS NULL OR end > reach").drop("reach")
+    # Both starts and ends now rise from one detection to the next.
+    beside = Window.partitionBy("doc_id").orderBy("start")
+    before, after = F.lag(F.struct("end", "priority")).over(beside), F.lead(F.struct("start", "priority")).over(beside)
+    placed = longest.withColumns({"before": before, "after": after})
+    weaker = "(before.end > start AND before.priority > priority) OR (after.start < end AND after.priority > priority)"
+    return placed.where(f"NOT coalesce({weaker}, false)").drop("before", "after")
 
 
 def license_report(docs: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ def folder(spark, scratch_dir):
 
 def test_rows_without_id_and_repeated_rows(spark, folder):
     rows = [(1, A), (1, A), (2, A), (None, A), (None, B), (None, B), (None, C), (None, "too short"), (None, LEAK), (5, LEAK)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("key", F.lit("x")).repartition(3)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("key", F.lit("x")).withColumn("_key", F.lit(0)).repartition(3)
 
     def after(stage):
         got = stage(spark, docs, folder)

@@ -6,6 +6,7 @@ import hashlib
 import io
 import os
 import random
+import re
 import zipfile
 from collections import Counter
 
@@ -160,7 +161,17 @@ def test_rights_reserved_without_copyright(spark):
 
 def test_each_license_rule_finds_its_wording(spark):
     rules = licenses.rules()
-    texts = [pattern.replace(".{1,80}?", "2020 a holder") for _, pattern, _, _ in rules]
+    def wordings(pattern):
+        """The shortest wording, and one that takes every optional part, by the first of all alternatives."""
+        pattern = re.sub(r"\[(.)[^]]*\]", r"\1", pattern.replace(".{1,80}?", "2020 a holder"))
+        for optional in ("", r"\1"):
+            text = pattern
+            while "(" in text:
+                text = re.sub(r"\(\?:([^()|]*)[^()]*\)(?!\?)", r"\1", re.sub(r"\(\?:([^()|]*)[^()]*\)\?", optional, text))
+            yield text.replace(" ?", " ")
+
+    rules = [(*rule[:1], text, *rule[2:]) for rule in rules for text in wordings(rule[1])]
+    texts = [text for _, text, _, _ in rules]
     texts += ["LGPLv3", "AGPL-3.0-only", "LGPL-2.1-or-later", "LGPLv2.1"]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {(r.doc_id, r.label) for r in licenses.find_licenses(rows).collect()}
