@@ -68,7 +68,7 @@ OPTIONAL = r"\(\?:[^()]*\)\?"
 
 def rules() -> list[tuple[str, str, str, int]]:
     """(keyword, pattern, label, priority) of every rule; what asks for more words is more important."""
-    out = [(" ".join(phrase.split()[:2]), phrase, label, PHRASE_PRIORITY) for phrase, label in PHRASES.items()]
+    out = [(phrase, phrase, label, PHRASE_PRIORITY) for phrase, label in PHRASES.items()]
     for keyword, label, templates, fields in FAMILIES:
         for values in product(*fields.values()):
             filled = {}
@@ -115,9 +115,12 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     columns are left out, and an empty table gives an empty one."""
     spark = docs.sparkSession
     table = spark.createDataFrame(rules(), "keyword string, pattern string, label string, priority int")
-    keywords = sorted({r[0] for r in rules()})
+    # Keywords whose patterns all ask for the word license are looked up only in texts that have it.
+    always = {keyword for keyword, pattern, _, _ in rules() if " licen" not in re.sub(OPTIONAL, "", f" {pattern}")}
     words = docs.select("doc_id", normalized(F.col("text")).alias("words"))
-    gated = words.select("doc_id", "words", F.explode(F.filter(F.array(*[F.when(F.col("words").contains(f" {k}"), F.lit(k)) for k in keywords]), lambda k: k.isNotNull())).alias("keyword"))
+    present = lambda keywords: F.array(*[F.when(F.col("words").contains(f" {k}"), F.lit(k)) for k in sorted(keywords)])
+    named = F.when(F.col("words").contains(" licen"), present({r[0] for r in rules()} - always)).otherwise(F.array().cast("array<string>"))
+    gated = words.select("doc_id", "words", F.explode(F.array_compact(F.concat(present(always), named))).alias("keyword"))
     found = gated.join(F.broadcast(table), "keyword").where(F.regexp_like("words", _whole(F.col("pattern"))))
     found = found.select("doc_id", "label", "priority", F.inline(_starts(F.col("words"), F.col("pattern")))).distinct()
     by_place = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), F.desc("priority"), "label").rowsBetween(Window.unboundedPreceding, -1)
