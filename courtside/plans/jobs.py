@@ -163,8 +163,7 @@ def forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     a = Archive(spark, folder)
     i = a.inputs
     latest = consensus.latest_feed_rows(i.minutes_feeds, i.name_aliases)
-    pages = keys.with_player_key(extraction.extract_stat_projections(spark, folder), "player", "player_key", i.name_aliases)
-    pages = pages.drop("player").withColumnRenamed("player_key", "player")
+    pages = extraction.stat_projections(i)
     sheets = vendor.keyed_sheets(i.vendor_sheets, i.position_aliases, i.name_aliases)
     forecasts = accuracy.forecasts_of(a.minutes, "consensus", "minutes", "mp")
     for feed in consensus.FEEDS:
