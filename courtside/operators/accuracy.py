@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def forecasts_of(df: DataFrame, source: str, measure: str, column: str) -> DataFrame:
-    """The rows of df that have a forecast in column, in the common shape."""
-    return df.where(F.col(column).isNotNull()).select(
-        F.lit(source).alias("source"), F.lit(measure).alias("measure"), "game_date", "player",
-        F.col(column).cast("double").alias("forecast"),
-    )
+def forecasts_of(df: DataFrame, source: str | Column, **measures: str | Column) -> DataFrame:
+    """The forecasts that df has, in the common shape: measures names the column of each measure. All
+    measures are taken in one pass over df."""
+    cells = [F.struct(F.lit(m).alias("measure"), (F.col(c) if isinstance(c, str) else c).cast("double").alias("forecast")) for m, c in measures.items()]
+    source = F.lit(source) if isinstance(source, str) else source
+    return df.select(source.alias("source"), "game_date", "player", F.inline(F.array(*cells))).where("forecast IS NOT NULL").select(
+        "source", "measure", "game_date", "player", "forecast")
 
 
 def forecast_accuracy(forecasts: DataFrame, games: DataFrame) -> DataFrame:

@@ -165,14 +165,14 @@ def forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     latest = consensus.latest_feed_rows(i.minutes_feeds, i.name_aliases)
     pages = extraction.stat_projections(i)
     sheets = vendor.keyed_sheets(i.vendor_sheets, i.position_aliases, i.name_aliases)
-    forecasts = accuracy.forecasts_of(a.minutes, "consensus", "minutes", "mp")
-    for feed in consensus.FEEDS:
-        forecasts = forecasts.unionByName(accuracy.forecasts_of(latest.where(F.col("source") == feed), feed, "minutes", "minutes"))
-    for rows, source, measure, column in (
-        (pages, "stat_pages", "minutes", "minutes"), (pages, "stat_pages", "fp", "fp"), (sheets, "sheet", "fp", "fp"),
-        (latest.where(F.col("source") == "dc"), "dc", "fp", "projected_fp"),
+    dc_points = F.when(F.col("source") == "dc", F.col("projected_fp"))
+    forecasts = accuracy.forecasts_of(a.minutes, "consensus", minutes="mp")
+    for rows in (
+        accuracy.forecasts_of(latest.where(F.col("source").isin(*consensus.FEEDS)), F.col("source"), minutes="minutes", fp=dc_points),
+        accuracy.forecasts_of(pages, "stat_pages", minutes="minutes", fp="fp"),
+        accuracy.forecasts_of(sheets, "sheet", fp="fp"),
     ):
-        forecasts = forecasts.unionByName(accuracy.forecasts_of(rows, source, measure, column))
+        forecasts = forecasts.unionByName(rows)
     return accuracy.forecast_accuracy(forecasts, a.player_games)
 
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import box_row, write_archive
-from courtside.operators.accuracy import forecast_accuracy
+from courtside.operators.accuracy import forecast_accuracy, forecasts_of
 from courtside.plans import jobs, refresh
 from courtside.plans.archive import Archive
 
@@ -60,3 +60,12 @@ def test_a_date_whose_lines_are_gone_is_emptied(spark, scratch_dir):
         folder = write_archive(spark, f"{scratch_dir}/archive-{len(lines)}", box_lines=lines)
         report = refresh.fact_store(spark, folder, store).where(F.col("table_name") == "player_games")
         assert [r.n_rows for r in report.collect()] == [1] * len(lines)
+
+
+def test_several_measures_take_one_pass(spark):
+    d = dt.date(2024, 1, 5)
+    rows = spark.createDataFrame([(d, "ann", 30.0, None), (d, "bo", 10.0, 8.0)], "game_date date, player string, minutes double, fp double")
+    both = forecasts_of(rows, "pages", minutes="minutes", fp="fp")
+    assert sorted(r[:2] + r[3:] for r in map(tuple, both.collect())) == [
+        ("pages", "fp", "bo", 8.0), ("pages", "minutes", "ann", 30.0), ("pages", "minutes", "bo", 10.0)]
+    assert "Union" not in both._jdf.queryExecution().optimizedPlan().toString()
