@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from courtside.operators.facts import checked_lines, kept_lines, score_player_lines
 from courtside.operators.keys import with_player_key
-from courtside.sources.sinks import ensure_checkpoint_dir, is_file, path_exists, write_daily
+from courtside.sources.sinks import is_file, path_exists, stored_table, write_daily
 
 STREAM_COLUMNS = ["game_id", "game_date", "player", "team", "opp", "pos", "pts", "trb", "ast",
                   "mp", "usg", "fp", "fppm"]
@@ -37,6 +37,7 @@ class PlayerGamesUpsert:
 
     def __init__(self, store: str, rosters: DataFrame, position_aliases: DataFrame, name_aliases: DataFrame):
         self.lines_path = os.path.join(store, "kept_lines")
+        self.merged_path = os.path.join(store, "merged_lines")
         self.games_path = os.path.join(store, "player_games")
         self.rosters = rosters
         self.position_aliases = position_aliases
@@ -45,7 +46,7 @@ class PlayerGamesUpsert:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh = checked_lines(batch).where(F.col("reason").isNull()).drop("reason")
-        fresh = with_player_key(fresh, "player", "player_key", self.name_aliases).withColumn("team_key", F.lower("team"))
+        fresh = with_player_key(fresh, "player", "player_key", self.name_aliases).withColumn("team_key", F.lower("team")).drop("player", "team")
         dates = fresh.select("game_date").distinct()
         merged = fresh
         existing = _read_table(spark, self.lines_path, fresh.schema)
@@ -53,8 +54,8 @@ class PlayerGamesUpsert:
             old = existing.join(dates, "game_date", "left_semi").select(*fresh.columns)
             merged = fresh.unionByName(old)
         kept = kept_lines(merged)
-        # Materialize the merged slices before their old files are replaced.
-        kept = kept.checkpoint(eager=True)
+        # Store the merged slices before their old files are replaced.
+        kept = stored_table(kept, self.merged_path)
         write_daily(kept, self.lines_path)
         games = score_player_lines(kept, self.rosters, self.position_aliases, self.name_aliases)
         write_daily(games, self.games_path)
@@ -77,7 +78,6 @@ def run_player_games_stream(spark: SparkSession, box_lines_path: str, store: str
                             files_per_batch: int | None = None) -> None:
     """Consume every box-line file available at box_lines_path and stop, in
     one batch unless files_per_batch limits it. Restarting with the same store and checkpoint resumes where it stopped."""
-    ensure_checkpoint_dir(spark, os.path.join(store, "_rdd_checkpoints"))
     stream = stored_rows(spark, box_lines_path, files_per_batch)
     handler = PlayerGamesUpsert(store, rosters, position_aliases, name_aliases)
     query = (
