@@ -146,7 +146,11 @@ def feed_disagreement(minutes_feeds: DataFrame, name_aliases: DataFrame, a: str
 def vendor_value(minutes_feeds: DataFrame, name_aliases: DataFrame, dk_salaries: DataFrame) -> DataFrame:
     """The dc feed's projected fantasy points per $1,000 of that day's main-site
     salary; players without that salary drop out."""
-    latest = latest_feed_rows(minutes_feeds, name_aliases)
+    return valued_points(latest_feed_rows(minutes_feeds, name_aliases), dk_salaries)
+
+
+def valued_points(latest: DataFrame, dk_salaries: DataFrame) -> DataFrame:
+    """The rows of vendor_value from one row per source, date and player."""
     dc = latest.where((F.col("source") == "dc") & F.col("projected_fp").isNotNull()).select(
         "game_date", "player", F.col("projected_fp").alias("vendor_fp")
     )

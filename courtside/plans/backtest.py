@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.functions.numeric import season_start
-from courtside.operators import facts, lineups, lines, models, replay, slate
+from courtside.operators import consensus, facts, lineups, lines, models, pricing, replay, slate
 from courtside.operators.models import PLAYER_FEATURES, TEAM_FEATURES
 from courtside.plans.archive import Archive
 from courtside.sources.sinks import archive_store, materialize, stored_by_date
@@ -25,9 +25,18 @@ def past_sheets(spark: SparkSession, folder: str, store: str) -> DataFrame:
     """The projection sheet of every date with main-site salaries and projected minutes, each from games of its
     season before it, as stored under ``store`` by date. Beside the sheets lie what they rest on, also by
     date: player_form, team_ratings, player_models, and the team projections of the day."""
+    return _sheets_and_games(spark, folder, store)[0]
+
+
+def _sheets_and_games(spark: SparkSession, folder: str, store: str) -> tuple[DataFrame, DataFrame]:
+    """The past sheets (see ``past_sheets``), and the stored player games from the first sheet's season on."""
     a = Archive(spark, folder)
+    feeds = materialize(consensus.latest_feed_rows(a.inputs.minutes_feeds, a.inputs.name_aliases))
+    # Minutes are projected for some dates only, and salaries of other dates are not needed.
+    dates, files = F.broadcast(feeds.select("game_date").distinct()), a.inputs.salary_files
+    a.inputs.salary_files = files.join(dates, pricing.file_date(files["source_file"]) == dates["game_date"], "left_semi")
     priced = a.dk_salaries.select("game_date", "player", "team", F.col("salary").alias("dk_salary")).join(
-        a.minutes.where("mp > 5").select("game_date", "player", "mp"), ["game_date", "player"])
+        consensus.blended_minutes(feeds).where("mp > 5").select("game_date", "player", "mp"), ["game_date", "player"])
     priced = materialize(priced)
     slates = priced.select("game_date").distinct()
     first = slates.agg(F.min("game_date")).first()[0]
@@ -47,14 +56,15 @@ def past_sheets(spark: SparkSession, folder: str, store: str) -> DataFrame:
     projected = models.predict_by(teams, team_models, "game_date", TEAM_FEATURES, "team_fp_model")
     stored_by_date(projected, os.path.join(store, "team_projections"), whole=True)
 
+    vendor = consensus.valued_points(feeds, priced.withColumnRenamed("dk_salary", "salary"))
     rows = priced.join(lines.matchups(game_lines), ["game_date", "team"], "left")
     rows = rows.join(game_lines.select("game_date", "team", "team_total"), ["game_date", "team"], "left")
     rows = rows.join(allowed, ["game_date", "opp"], "left")
     rows = rows.join(form.select(F.col("as_of").alias("game_date"), "player", "usg", "fppm"), ["game_date", "player"], "left")
-    rows = rows.join(a.vendor_values.select("game_date", "player", "vendor_fp"), ["game_date", "player"], "left")
+    rows = rows.join(vendor.select("game_date", "player", "vendor_fp"), ["game_date", "player"], "left")
     rows = models.predict_by(rows, player_models.withColumnRenamed("as_of", "game_date"), "game_date", PLAYER_FEATURES, "model_fp")
     sheets = slate.ranked(slate.blend(rows), within=("game_date",)).select(*SHEET_COLUMNS)
-    return stored_by_date(sheets, os.path.join(store, "sheets"), whole=True)
+    return stored_by_date(sheets, os.path.join(store, "sheets"), whole=True), games
 
 
 def projection_backtest(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
@@ -62,8 +72,8 @@ def projection_backtest(spark: SparkSession, folder: str, store: str | None = No
 
     actual_mp and actual_fp are null when the player has no game on the date, or several (namesakes); error is
     the blended projection minus the actual points. Games from a date on change only its actual columns."""
-    sheets = past_sheets(spark, folder, store or os.path.join(archive_store(spark, folder), "backtest"))
-    once = Archive(spark, folder).player_games.groupBy("game_date", "player").agg(
+    sheets, games = _sheets_and_games(spark, folder, store or os.path.join(archive_store(spark, folder), "backtest"))
+    once = games.groupBy("game_date", "player").agg(
         F.count(F.lit(1)).alias("n"), F.max("mp").alias("actual_mp"), F.max("fp").alias("actual_fp")).where("n = 1").drop("n")
     return sheets.join(once, ["game_date", "player"], "left").select(
         *SHEET_COLUMNS, "actual_mp", "actual_fp", (F.col("blend_fp") - F.col("actual_fp")).alias("error"))

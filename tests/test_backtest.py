@@ -31,6 +31,10 @@ def test_past_sheets_equal_the_days_own(spark, data_root, replayed):
         assert any(f.startswith("game_date=") for f in os.listdir(os.path.join(store, name)))
 
 
+def test_actuals_come_from_the_stored_games(replayed):
+    assert not any("box_lines" in file for file in replayed[0].inputFiles())
+
+
 def test_later_games_change_no_projection(spark, data_root, replayed, scratch_dir):
     rows, _ = replayed
     source, folder = os.path.join(data_root, "sf0.001"), os.path.join(scratch_dir, "archive")
