@@ -28,13 +28,11 @@ def file_date(source_file: Column) -> Column:
 def dated_salary_rows(salary_files: DataFrame) -> DataFrame:
     """Salary file rows with the file's date and the parsed price; rows whose
     date or price does not parse are dropped."""
-    return salary_files.select(
-        "site",
-        file_date(F.col("source_file")).alias("game_date"),
-        "player",
-        F.lower("team").alias("team_raw"),
-        parse_money("salary").alias("salary"),
-    ).where(F.col("salary").isNotNull() & F.col("game_date").isNotNull())
+    # As a generated row, date and price are worked out once; as plain columns the filter would repeat the work.
+    parsed = F.struct(file_date(F.col("source_file")).alias("game_date"), parse_money("salary").alias("salary"))
+    rows = salary_files.select("site", "player", F.lower("team").alias("team_raw"), F.inline(F.array(parsed)))
+    return rows.where(F.col("salary").isNotNull() & F.col("game_date").isNotNull()).select(
+        "site", "game_date", "player", "team_raw", "salary")
 
 
 def main_site_dates(salary_files: DataFrame) -> DataFrame:

@@ -109,6 +109,14 @@ def test_file_label_dates(spark):
     assert got == [dt.date(2019, 12, 31), dt.date(2020, 2, 29), None]
 
 
+def test_salary_rows_are_dated_once(spark):
+    files = spark.createDataFrame([("dk/2019-20/Dec31_a", "dk", "p", "X", "$7,500"), ("dk/2019-20/Feb30_a", "dk", "p", "X", "$1")],
+                                  "source_file string, site string, player string, team string, salary string")
+    rows = pricing.dated_salary_rows(files)
+    assert [tuple(r) for r in rows.collect()] == [("dk", dt.date(2019, 12, 31), "p", "x", 7500)]
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("yyyy-MMMdd") == 1
+
+
 def test_bonus_threshold_is_strict(spark):
     df = spark.createDataFrame([(9.1, 9.1, 9.0, 0.0, 0.0, 0.0, 0.0), (10.0, 10.0, 10.0, 0.0, 0.0, 0.0, 0.0)],
                                "pts double, trb double, ast double, stl double, blk double, tov double, fg3 double")
