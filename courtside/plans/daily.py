@@ -79,8 +79,11 @@ class Day:
 
     @cached_property
     def salaries(self) -> DataFrame:
-        """Both sites' salary history, stored once for the day's many joins."""
-        return materialize(self.a.salaries)
+        """The main site's salary history up to the day and the day's salaries of both sites, stored once for
+        the day's many joins."""
+        day = F.lit(self.as_of)
+        return materialize(self.a.salaries.where(
+            (F.col("game_date") == day) | ((F.col("site") == pricing.MAIN_SITE) & (F.col("game_date") < day))))
 
     @cached_property
     def dk_salaries(self) -> DataFrame:
