@@ -29,6 +29,7 @@ VALUES = ["opp_key", "line", "moneyline", "overunder", "projected", "minutes", "
 SHEET = "player string, dk_salary int, mp double, model_fp double, vendor_fp double, model_value double, blend_fp double, blend_value double, rank int"
 # Features of a day that rest on games and salaries alone.
 FROM_GAMES = ("games_hist", "offense_hist", "usage", "fppm", "allowances", "salaries")
+STORED = ("games_hist", "allowances")  # those that a day stores itself
 
 
 def latest(rows: DataFrame) -> DataFrame:
@@ -45,7 +46,8 @@ class SheetUpdates:
         self.changes, self.sheets = os.path.join(store, f"kept-{as_of}"), os.path.join(store, "sheets")
         self.built = False
         day = Day(archive, as_of)
-        self.known = {name: materialize(getattr(day, name)) for name in FROM_GAMES}
+        day.salaries = archive.salaries.where(F.col("game_date") == F.lit(as_of))  # the sheet needs no earlier ones
+        self.known = {name: getattr(day, name) if name in STORED else materialize(getattr(day, name)) for name in FROM_GAMES}
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.changes}/batch={batch_id}")
