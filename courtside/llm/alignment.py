@@ -1,8 +1,8 @@
 """Align the tokens of two tokenizers over the same texts, and count which ids go together.
 
-Both tokenizers split a text into pieces of the same bytes. Where a token of each ends at the same byte, and the
-next token of each begins with a space, the text is cut: such places are frequent, and what lies between two of
-them is short. These windows of token ids recur throughout a corpus, so what each gives is kept once, by its ids.
+Both tokenizers split a text into pieces of the same bytes. Neither has a token that goes on from a letter or sign into
+the space or line feed after it, so texts are cut there into windows: mostly a word with the space before it. Windows recur
+throughout a corpus, so each is encoded and aligned once, and what it gives is kept.
 
 How often two ids are linked is known only after all texts are read. Texts are therefore read in chunks. A chunk
 keeps for each text the numbers of its windows, gives its own counts of linked ids, and gets back the counts of
@@ -20,10 +20,12 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 import sentencepiece
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import sentencepiece_model_pb2 as model_format
 
 from courtside.llm.byte_bpe import ByteEncoder, build_model, parts
 from courtside.llm.common import read_table, stored, text_rows
@@ -32,6 +34,8 @@ from courtside.llm.common import read_table, stored, text_rows
 CHUNK_WINDOWS, CHUNK_SIZE = 200_000, 32 << 20
 BATCH_BYTES = 2 << 20
 DOC, WINDOWS, PAIR = 0, 1, 2
+# A window begins with white space and ends before the next space or line feed that follows something else.
+WINDOW = r"\s+\S*(?:[^\S \n]\s*\S*)*"
 SCHEMA = pa.schema([("kind", pa.int32()), ("chunk", pa.int64()), ("doc_id", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()),
                     ("n_links", pa.int64()), ("groups_sha256", pa.string()), ("windows", pa.binary()), ("pair", pa.int32()), ("a", pa.int32()), ("b", pa.int32()), ("n", pa.int64())])
 TYPES = ("kind int, chunk long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, windows binary, pair int, a int, b int, n long")
@@ -62,16 +66,29 @@ def piece_bytes(pieces: sentencepiece.SentencePieceProcessor) -> list[bytes]:
     return [bytes([int(p[3:5], 16)]) if pieces.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(map(pieces.id_to_piece, range(pieces.get_piece_size())))]
 
 
+def window_model(model: bytes) -> bytes | None:
+    """The sentencepiece model for windows with their own white space before them, or None if it can encode whole texts
+    only: if it changes texts, or has a piece that goes on into the next window."""
+    own = model_format.ModelProto.FromString(model)
+    rules, trainer = own.normalizer_spec, own.trainer_spec
+    as_written = rules.add_dummy_prefix and rules.escape_whitespaces and not rules.remove_extra_whitespaces and not rules.precompiled_charsmap
+    crosses = regex.compile(r"[^\s▁][\n▁]").search
+    if not as_written or trainer.model_type != trainer.BPE or trainer.treat_whitespace_as_suffix or any(crosses(p.piece) for p in own.pieces):
+        return None
+    rules.add_dummy_prefix = False
+    return own.SerializeToString()
+
+
 class Aligned:
-    """The tokens of some texts in a row, a and b, by groups and windows. Both cover the same bytes; ends hold the byte at
+    """The tokens of some windows in a row, a and b, by groups. Both cover the same bytes; ends hold the byte at
     which each token ends."""
 
-    def __init__(self, a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray, spaced_a: np.ndarray, spaced_b: np.ndarray, n_ids: int):
+    def __init__(self, a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray, n_ids: int):
         size = int(ends_a[-1]) + 1 if len(a) else 1
         in_a, in_b = np.zeros(size, bool), np.zeros(size, bool)
         in_a[ends_a] = in_b[ends_b] = True
         last_a, last_b = in_b[ends_a], in_a[ends_b]  # tokens that end a group
-        self.tokens_a, self.tokens_b = np.flatnonzero(last_a) + 1, np.flatnonzero(last_b) + 1  # up to the end of each group
+        self.tokens_a, tokens_b = np.flatnonzero(last_a) + 1, np.flatnonzero(last_b) + 1  # up to the end of each group
 
         # Any stretch of bytes without an end lies in one token of each side: a link.
         stretch = np.flatnonzero(in_a | in_b)
@@ -81,55 +98,81 @@ class Aligned:
 
         # Both sides' ids in the order in which groups are written. The lowest bit tells whether a side of a group ends.
         self.written = np.empty(len(a) + len(b), np.int32)
-        self.written[np.arange(len(a)) + np.append(0, self.tokens_b)[np.cumsum(last_a) - last_a]] = 2 * a + last_a
+        self.written[np.arange(len(a)) + np.append(0, tokens_b)[np.cumsum(last_a) - last_a]] = 2 * a + last_a
         self.written[np.arange(len(b)) + self.tokens_a[np.cumsum(last_b) - last_b]] = 2 * (b + n_ids) + last_b
 
-        # A window ends with a group if both next tokens begin with a space.
-        before_a, before_b = np.append(spaced_a[1:], True)[: len(a)], np.append(spaced_b[1:], True)[: len(b)]
-        self.windows = np.flatnonzero(before_a[last_a] & before_b[last_b])
-
-    def up_to(self, n_a: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Groups, links and windows among the first n_a tokens of a, which end a window."""
+    def up_to(self, n_a: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Groups and links among the first n_a tokens of a, which end a group."""
         groups = np.searchsorted(self.tokens_a, n_a, "right")
-        return groups, np.append(0, self.links_to)[groups], np.searchsorted(self.windows, groups, "left")
+        return groups, np.append(0, self.links_to)[groups]
+
+
+class WindowAligner:
+    """Encodes windows by both tokenizers and aligns their tokens."""
+
+    def __init__(self, byte_model: bytes, byte_tokens: list[bytes], piece_model: bytes):
+        by_window = window_model(piece_model)
+        self.split = regex.compile(WINDOW if by_window else r"(?s).+").findall
+        self.first = 0 if by_window else 1  # a model for whole texts adds the first space itself
+        self.bytes, self.pieces = ByteEncoder(byte_model), sentencepiece.SentencePieceProcessor(model_proto=by_window or piece_model)
+        self.piece_tokens, self.n_ids = piece_bytes(self.pieces), len(byte_tokens)
+        self.lengths = [np.array(list(map(len, tokens))) for tokens in (byte_tokens, self.piece_tokens)]
+        self.written = [f"{i}{end}" for i in range(self.n_ids) for end in ",|"] + [f"{i}{end}" for i in range(len(self.piece_tokens)) for end in ",;"]
+
+    def __call__(self, windows: list[str]) -> tuple[np.ndarray, list[str], np.ndarray]:
+        """For each window its numbers of tokens a and b, groups and links, and its groups as written; and all links in a row.
+        A window whose bytes the pieces don't keep has no tokens."""
+        ids, token = (self.bytes(windows), self.pieces.encode([u[self.first :] for u in windows], num_threads=1)), self.piece_tokens.__getitem__
+        for i, window in enumerate(windows):  # the byte-level ids keep all bytes
+            if b"".join(map(token, ids[1][i])) != window.encode():
+                ids[0][i] = ids[1][i] = []
+        a, b = (np.fromiter(chain.from_iterable(own), np.int32) for own in ids)
+        aligned = Aligned(a, b, *(np.cumsum(length[own]) for own, length in zip((a, b), self.lengths)), self.n_ids)
+        n_a, n_b = (np.cumsum(np.fromiter(map(len, own), np.int64, len(windows))) for own in ids)
+        sizes = np.diff(np.stack([n_a, n_b, *aligned.up_to(n_a)], 1), axis=0, prepend=0)
+        ends, written, text = (n_a + n_b).tolist(), aligned.written.tolist(), self.written.__getitem__
+        return sizes, ["".join(map(text, written[i:j])) for i, j in zip([0, *ends], ends)], aligned.links
 
 
 class Chunk:
-    """The windows of some texts, each kept once by its ids, and the pairs of ids that they link."""
+    """The windows of some texts, each kept once, and the pairs of ids that they link."""
 
     def __init__(self, number: int):
         self.number, self.size = number, 0
-        self.seen: dict[bytes, int] = {}
+        self.seen: dict[str, int] = {}
         self.groups: list[str] = []
-        self.n_links: list[np.ndarray] = []
+        self.sizes = np.zeros((0, 4), np.int64)  # of each window: tokens a and b, groups, links
         self.links: list[np.ndarray] = []
         self.times = np.zeros(0, np.int64)
 
-    def find(self, texts: Aligned, written: list[str]) -> np.ndarray:
-        """The number of each window; written has the text of each id in a group."""
-        ends = (texts.tokens_a + texts.tokens_b)[texts.windows]
-        starts, ids = np.append(0, ends)[:-1], texts.written.tobytes()
-        seen, known = self.seen, len(self.seen)
-        numbers = np.array([seen.setdefault(ids[i:j], len(seen)) for i, j in zip((4 * starts).tolist(), (4 * ends).tolist())], np.int32)
-        times = np.bincount(numbers, minlength=len(seen))
+    def find(self, texts: list[list[str]], align: WindowAligner) -> tuple[list[np.ndarray], np.ndarray]:
+        """The numbers of each text's windows, and its tokens a and b, groups and links. A text with a window without
+        tokens has none."""
+        seen = self.seen
+        new = [window for window in dict.fromkeys(chain.from_iterable(texts)) if window not in seen]
+        if new:
+            seen.update(zip(new, range(len(seen), len(seen) + len(new))))
+            sizes, groups, links = align(new)
+            self.sizes = np.concatenate([self.sizes, sizes])
+            self.groups += groups
+            self.links.append(links)
+        numbers = np.fromiter(map(seen.__getitem__, chain.from_iterable(texts)), np.int32)
+        n_windows = np.fromiter(map(len, texts), np.int64, len(texts))
+        ends, sizes = np.cumsum(n_windows), self.sizes[numbers]
+        totals = np.concatenate([np.zeros((1, 5), np.int64), np.cumsum(np.column_stack([sizes, sizes[:, 0] == 0]), axis=0)])
+        totals = totals[ends] - totals[ends - n_windows]
+        kept = totals[:, 4] == 0
+        times = np.bincount(numbers[np.repeat(kept, n_windows)], minlength=len(seen))
         times[: len(self.times)] += self.times
         self.times = times
-
-        new, first = np.unique(numbers, return_index=True)
-        first = first[new >= known]
-        ids, text = texts.written.tolist(), written.__getitem__
-        self.groups += ["".join(map(text, ids[i:j])) for i, j in zip(starts[first].tolist(), ends[first].tolist())]
-        to = texts.links_to[texts.windows]
-        n_links = np.diff(to, prepend=0)
-        self.n_links.append(n_links[first].astype(np.int32))
-        is_new = np.zeros(len(numbers), bool)
-        is_new[first] = True  # numbers are given in the order of first places, so links stay in the order of numbers
-        self.links.append(texts.links[np.repeat(is_new, n_links)])
-        return numbers
+        own = [numbers[i:j] if k else numbers[:0] for i, j, k in zip((ends - n_windows).tolist(), ends.tolist(), kept.tolist())]
+        return own, totals[:, :4] * kept[:, None]
 
     def tables(self):
         """Which pairs each window links, in one row, and the pairs with their counts."""
-        n_links, links = np.concatenate([np.zeros(0, np.int32), *self.n_links]), np.concatenate([np.zeros(0, np.int64), *self.links])
+        used, n_links = self.times > 0, self.sizes[:, 3].astype(np.int32)
+        links = np.concatenate([np.zeros(0, np.int64), *self.links])[np.repeat(used, n_links)]
+        n_links = n_links * used
         pairs, links = np.unique(links, return_inverse=True)
         counts = np.bincount(links, np.repeat(self.times, n_links), len(pairs)).astype(np.int64)
         yield _rows(kind=[WINDOWS], chunk=[self.number], n_links=[len(n_links)], windows=[n_links.tobytes() + links.astype(np.int32).tobytes()])
@@ -145,28 +188,13 @@ def _rows(**columns) -> pa.RecordBatch:
 
 def _aligned(batches, byte_model: bytes, byte_tokens: list[bytes], piece_model: bytes, chunk_windows: int):
     """One row for each text, and for each chunk its tables."""
-    encode, pieces = ByteEncoder(byte_model), sentencepiece.SentencePieceProcessor(model_proto=piece_model)
-    piece_tokens = piece_bytes(pieces)
-    sides = [(np.array(list(map(len, tokens))), np.array([t[:1] == b" " for t in tokens])) for tokens in (byte_tokens, piece_tokens)]
-    written = [f"{i}{end}" for i in range(len(byte_tokens)) for end in ",|"] + [f"{i}{end}" for i in range(len(piece_tokens)) for end in ",;"]
-    chunk = Chunk(TaskContext.get().partitionId() << 32)
+    align, chunk = WindowAligner(byte_model, byte_tokens, piece_model), Chunk(TaskContext.get().partitionId() << 32)
     for part in parts(batches, "text", pc.binary_length, BATCH_BYTES):
         texts = part["text"].to_pylist()
-        ids = encode([" " + t for t in texts]), pieces.encode(texts, num_threads=1)
-        for i, text in enumerate(texts):  # the byte-level ids keep all bytes
-            if not text or b"".join(map(piece_tokens.__getitem__, ids[1][i])) != b" " + text.encode():
-                ids[0][i] = ids[1][i] = []
-        a, b = (np.fromiter(chain.from_iterable(own), np.int32) for own in ids)
-        aligned = Aligned(a, b, *(np.cumsum(length[own]) for own, (length, _) in zip((a, b), sides)), *(spaced[own] for own, (_, spaced) in zip((a, b), sides)), len(byte_tokens))
-        numbers = chunk.find(aligned, written)
-
-        # Every text ends a window, as the next one begins with a space.
-        n_a = np.array(list(map(len, ids[0])))
-        n_groups, n_links, last = (np.diff(n, prepend=0) if i < 2 else np.append(0, n) for i, n in enumerate(aligned.up_to(np.cumsum(n_a))))
-        own = [numbers[i:j] for i, j in zip(last.tolist(), last[1:].tolist())]
-        digests = [hashlib.sha256("".join(map(chunk.groups.__getitem__, w.tolist()))[:-1].encode()).hexdigest() if len(w) else "" for w in own]
-        yield _rows(kind=np.full(len(texts), DOC), chunk=np.full(len(texts), chunk.number), doc_id=part["doc_id"], n_a=n_a, n_b=list(map(len, ids[1])),
-                    n_groups=n_groups, n_links=n_links, groups_sha256=digests, windows=[w.tobytes() for w in own])
+        own, sizes = chunk.find([align.split(f" {t}") if t else [] for t in texts], align)
+        digests = [hashlib.sha256("".join(map(chunk.groups.__getitem__, u.tolist()))[:-1].encode()).hexdigest() if len(u) else "" for u in own]
+        yield _rows(kind=np.full(len(texts), DOC), chunk=np.full(len(texts), chunk.number), doc_id=part["doc_id"], n_a=sizes[:, 0], n_b=sizes[:, 1],
+                    n_groups=sizes[:, 2], n_links=sizes[:, 3], groups_sha256=digests, windows=[u.tobytes() for u in own])
         chunk.size += sum(map(len, texts))
         if len(chunk.seen) >= chunk_windows or chunk.size >= CHUNK_SIZE:
             yield from chunk.tables()

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
+from sentencepiece import sentencepiece_model_pb2 as model_format
 from tokenizers import Tokenizer
 
 from courtside.llm import alignment, byte_bpe, ranked_search
@@ -86,6 +87,23 @@ def test_alignment(spark):
     assert alignment.align_tokenizers(docs.where("false"), *paths)[0].count() == 0
 
 
+def test_recurring_words_are_encoded_once():
+    tokens = alignment.read_byte_vocabulary(os.path.join(FOLDER, "byte_bpe_50k.json"))
+    with open(os.path.join(FOLDER, "piece_bpe_32k.model"), "rb") as file:
+        pieces = file.read()
+    align, encoded, chunk = alignment.WindowAligner(byte_bpe.build_model(tokens), tokens, pieces), [], alignment.Chunk(0)
+    for text in (" the player scored", " scored the\r\n  player"):
+        chunk.find([align.split(text)], lambda new: encoded.extend(new) or align(new))
+    assert encoded == [" the", " player", " scored", " the\r\n  player"]
+
+    # A piece that goes on after a space: the texts can't be cut there.
+    model = model_format.ModelProto.FromString(pieces)
+    model.pieces[-1].piece = "e▁p"
+    assert alignment.window_model(model.SerializeToString()) is None
+    whole = alignment.WindowAligner(byte_bpe.build_model(tokens), tokens, model.SerializeToString())
+    assert whole.split(" the player") == [" the player"] and whole([" the player"])[0][0, 1] == len(whole.pieces.encode("the player"))
+
+
 def plain_search(texts, items, top):
     def words(text):
         return re.findall("[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
