@@ -29,6 +29,7 @@ ORDER = 5
 END = b"\n"
 CHUNK_BYTES = 11 << 20
 PIECE_BYTES = 2 << 20
+PACKED_ROWS = 1 << 20
 
 
 def _mask(n_bytes: int) -> int:
@@ -162,6 +163,38 @@ def _scored_grams(counts: DataFrame) -> DataFrame:
     return counts.groupBy(last_two).applyInArrow(score, "gram long, log_p double")
 
 
+def _packed_rows(tables: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """One row for each chunk that has rows in tables: all its grams, and all their values."""
+    table = pa.Table.from_batches(tables)
+    chunk, gram, value = (table[c].to_numpy() for c in ("chunk", "gram", "value"))
+    order = np.lexsort((gram, chunk))
+    chunk, gram, value = chunk[order], gram[order], value[order]
+    starts = np.flatnonzero(np.r_[True, chunk[1:] != chunk[:-1]])
+    own = [slice(i, j) for i, j in zip(starts, [*starts[1:], len(chunk)])]
+    # All lowest bytes come first and all highest last: those of grams in order hardly differ, and so take little room.
+    grams = [np.ascontiguousarray(gram[i]).view(np.uint8).reshape(-1, 8).T.tobytes() for i in own]
+    return pa.RecordBatch.from_arrays([pa.array(chunk[starts], pa.int32()), pa.array(grams, pa.binary()), pa.array([value[i].tobytes() for i in own], pa.binary())], ["chunk", "grams", "log_ps"])
+
+
+def _packed(batches):
+    """Rows of chunk, gram and value, packed by chunk."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += len(batch)
+        if size >= PACKED_ROWS:
+            yield _packed_rows(held)
+            held, size = [], 0
+    if size:
+        yield _packed_rows(held)
+
+
+def _unpacked(grams: pa.ChunkedArray, values: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The grams of packed rows and their values."""
+    keys = [np.frombuffer(g, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel() for g in grams.to_pylist()]
+    return np.concatenate([np.zeros(0, np.int64), *keys]), np.frombuffer(b"".join(values.to_pylist()), np.float64)
+
+
 def score_texts(docs: DataFrame, held_out: str = "held_out", chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Score every document with a model learnt from those where held_out is false.
 
@@ -184,17 +217,18 @@ def score_texts(docs: DataFrame, held_out: str = "held_out", chunk_bytes: int =
 
     found = stored(rows.groupBy("chunk").applyInArrow(_gram_counts, "chunk int, gram long, n long"), "grams")
     model = _scored_grams(stored(found.groupBy("gram").agg(F.sum("n").alias("n")), "gram-counts"))
-    answers = words.select("chunk", "word", F.lit(None).cast("long").alias("gram"), F.col("n").cast("double").alias("value")).unionByName(
-        found.select("chunk", "gram").join(model, "gram").select("chunk", F.lit(None).cast("binary").alias("word"), "gram", F.col("log_p").alias("value")))
+    known = found.join(model, "gram").select("chunk", "gram", F.col("log_p").alias("value")).mapInArrow(_packed, "chunk int, grams binary, log_ps binary")
+    answers = words.select("chunk", "word", "n").unionByName(known, allowMissingColumns=True)
 
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
     def score(texts: pa.Table, asked: pa.Table) -> pa.Table:
         is_word = pc.is_valid(asked["word"])
         own = asked.filter(is_word)
-        count = dict(zip(own["word"].to_pylist(), own["value"].to_pylist()))
+        count = dict(zip(own["word"].to_pylist(), own["n"].to_pylist()))
         own = asked.filter(pc.invert(is_word))
-        place, values = pd.Index(own["gram"].to_numpy()), own["value"].to_numpy()
+        keys, values = _unpacked(own["grams"], own["log_ps"])
+        place = pd.Index(keys)
         all_texts, tokens = texts["text"].to_pylist(), []
         for text in all_texts:
             c = np.array([*map(count.__getitem__, text.encode().lower().split()), count[END]])

@@ -11,6 +11,7 @@ import zipfile
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -89,6 +90,18 @@ def test_words_of_passages_have_codes_of_their_own(monkeypatch):
     assert len(set(passages.codes.values())) == len(words)
 
 
+def test_packed_grams_come_back_and_take_little_room():
+    own = np.random.default_rng(4)
+    rows = {"chunk": own.integers(0, 3, 9000).astype(np.int32), "gram": own.permutation(1 << 20)[:9000] + (1 << 45), "value": own.normal(size=9000)}
+    packed = pa.Table.from_batches(ppm._packed(pa.table(rows).to_batches(max_chunksize=1000)))
+    assert packed["chunk"].to_pylist() == [0, 1, 2]
+    for row in range(3):
+        grams, values = ppm._unpacked(packed["grams"].slice(row, 1), packed["log_ps"].slice(row, 1))
+        mine = rows["chunk"] == row
+        assert dict(zip(grams.tolist(), values.tolist())) == dict(zip(rows["gram"][mine].tolist(), rows["value"][mine].tolist()))
+    assert sum(len(pa.compress(g, "lz4", asbytes=True)) for g in packed["grams"].to_pylist()) < 3 * 9000
+
+
 def test_ppm_is_a_distribution_and_learns(docs, empty):
     seen = ppm._summed(*np.unique(ppm.grams(ppm.encode(BASE)), return_counts=True))
     levels = {ppm.ORDER: seen}
