@@ -25,6 +25,16 @@ def file_date(source_file: Column) -> Column:
     return date_from_file_label(F.substring_index(file_name, "_", 1), season)
 
 
+def files_of_dates(salary_files: DataFrame, dates: DataFrame) -> DataFrame:
+    """The salary file rows of the given dates (game_date). Each file name is dated once, not each row; a file holds a
+    whole price list, so the names are few beside the rows and are broadcast."""
+    # As a generated row, the date is worked out after distinct; as a plain column a filter would ask it of every row.
+    dated = F.inline(F.array(F.struct(file_date(F.col("source_file")).alias("game_date"))))
+    names = salary_files.select("source_file").distinct().select("source_file", dated)
+    wanted = names.join(dates, "game_date", "left_semi").select("source_file")
+    return salary_files.join(F.broadcast(wanted), "source_file", "left_semi")
+
+
 def dated_salary_rows(salary_files: DataFrame) -> DataFrame:
     """Salary file rows with the file's date and the parsed price; rows whose
     date or price does not parse are dropped."""

@@ -36,19 +36,18 @@ def offense_per48(offense_hist: DataFrame, per: tuple = ()) -> DataFrame:
     )
 
 
-def defense_allowances(defense_hist: DataFrame, offense_rates: DataFrame, per: tuple = ()) -> DataFrame:
+def defense_allowances(defense_hist: DataFrame, offense_rates: DataFrame, per: tuple = (), counted: str = "true") -> DataFrame:
     """Per team: the unweighted mean over its games of (per-48 rate allowed in
     the game - that opponent's season rate), for each rate stat. Games whose
     opponent has no rate are skipped; positive means a generous defense.
-    ``per`` is as in offense_per48."""
+    ``per`` is as in offense_per48. A game without one of these columns counts
+    for all its values among the opponent's rates where ``counted`` holds."""
+    others = [c for c in defense_hist.columns if c not in ("mp", *RATE_STATS)]
+    allowed = [(safe_ratio(F.col(c).cast("double"), F.col("mp") / F.lit(5.0)) * F.lit(48.0)).alias(c) for c in RATE_STATS]
     rates = offense_rates.select(*per, F.col("team").alias("opp"), *[F.col(c).alias(f"__r_{c}") for c in RATE_STATS])
-    j = defense_hist.join(rates, [*per, "opp"], "inner")
-    diffs = [
-        (safe_ratio(F.col(c).cast("double"), F.col("mp") / F.lit(5.0)) * F.lit(48.0) - F.col(f"__r_{c}")).alias(c)
-        for c in RATE_STATS
-    ]
-    per_game = j.select(*per, "team", *diffs)
-    return per_game.groupBy(*per, "team").agg(*[F.avg(c).alias(c) for c in RATE_STATS])
+    shared = [c for c in per if c in others]
+    j = defense_hist.select(*others, *allowed).join(rates, [*shared, "opp"], "inner").where(counted)
+    return j.groupBy(*per, "team").agg(*[F.avg(F.col(c) - F.col(f"__r_{c}")).alias(c) for c in RATE_STATS])
 
 
 def defense_vs_position(games_hist: DataFrame) -> DataFrame:

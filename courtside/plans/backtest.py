@@ -33,8 +33,7 @@ def _sheets_and_games(spark: SparkSession, folder: str, store: str) -> tuple[Dat
     a = Archive(spark, folder)
     feeds = materialize(consensus.latest_feed_rows(a.inputs.minutes_feeds, a.inputs.name_aliases))
     # Minutes are projected for some dates only, and salaries of other dates are not needed.
-    dates, files = F.broadcast(feeds.select("game_date").distinct()), a.inputs.salary_files
-    a.inputs.salary_files = files.join(dates, pricing.file_date(files["source_file"]) == dates["game_date"], "left_semi")
+    a.inputs.salary_files = pricing.files_of_dates(a.inputs.salary_files, F.broadcast(feeds.select("game_date").distinct()))
     priced = a.dk_salaries.select("game_date", "player", "team", F.col("salary").alias("dk_salary")).join(
         consensus.blended_minutes(feeds).where("mp > 5").select("game_date", "player", "mp"), ["game_date", "player"])
     priced = materialize(priced)
@@ -45,14 +44,13 @@ def _sheets_and_games(spark: SparkSession, folder: str, store: str) -> tuple[Dat
     game_lines = materialize(a.latest_lines)
     offense = materialize(facts.team_offense(games))
 
-    calendar = replay.later_slates(games, slates)
     form = _by_date(replay.player_form(games, slates), store, "player_form")
-    allowances = _by_date(replay.team_ratings(offense, calendar), store, "team_ratings")
+    allowances = _by_date(replay.team_ratings(offense, slates), store, "team_ratings")
     player_models = _by_date(replay.player_models(games, game_lines, form, allowances), store, "player_models")
     allowed = allowances.select(F.col("as_of").alias("game_date"), F.col("team").alias("opp"), F.col("fp").alias("opp_fp_allowance"))
 
     teams = game_lines.join(F.broadcast(slates), "game_date").select("game_date", "team", "opp", "team_total").join(allowed, ["game_date", "opp"], "left")
-    team_models = materialize(replay.team_models(offense, game_lines, calendar, allowances)).withColumnRenamed("as_of", "game_date")
+    team_models = materialize(replay.team_models(offense, game_lines, slates, allowances)).withColumnRenamed("as_of", "game_date")
     projected = models.predict_by(teams, team_models, "game_date", TEAM_FEATURES, "team_fp_model")
     stored_by_date(projected, os.path.join(store, "team_projections"), whole=True)
 

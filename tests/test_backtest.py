@@ -1,14 +1,16 @@
 """Past sheets equal the single day's sheets, and later games change nothing but the actual columns."""
 
+import datetime as dt
 import os
 import shutil
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from compare import rows_of
-from courtside.operators import models
+from courtside.operators import models, pricing, replay
 from courtside.plans import backtest, daily
 
 SHEET = ["player", "dk_salary", "mp", "model_fp", "vendor_fp", "blend_fp", "blend_value", "rank"]
@@ -60,3 +62,33 @@ def test_models_from_product_sums(spark):
     want = np.linalg.lstsq(np.c_[np.ones(50), data[:, :3]], data[:, 3], rcond=None)[0]
     assert np.allclose([got["full"][c] for c in ("intercept", "a", "b", "c")], want)
     assert got["constant"].intercept is got["few"].intercept is None and got["few"].n_rows == 1
+
+
+def test_a_teams_season_gives_one_row_of_products_per_slate():
+    days, draw = [dt.date(2023, 11, 1) + dt.timedelta(i) for i in range(6)], np.random.default_rng(3)
+    games = [dict(player=p, opp=o, game_date=d, mp=float(draw.integers(6, 40)), team_total=110.5, fp=float(draw.normal(20, 5)))
+             for d, o in zip(days[:5], "xyxzx") for p in "abc"]
+    before = {("player", "a"): 1, ("player", "b"): 3, ("opp", "x"): 1, ("opp", "y"): 2}  # first slate; c and z have none
+    values = {name: {d: (float(draw.normal()), float(draw.normal())) for d in days[first:]} for name, first in before.items()}
+    known = [{"player": None, "opp": None, kind: name, "slates": [dict(as_of=d, first=v[0], second=v[1]) for d, v in lists.items()]}
+             for (kind, name), lists in values.items()]
+    slate = pa.struct([("as_of", pa.date32()), ("first", pa.float64()), ("second", pa.float64())])
+    schema = pa.schema([("player", pa.string()), ("opp", pa.string()), ("slates", pa.list_(slate))])
+    got = replay._team_products(pa.Table.from_pylist(games), pa.Table.from_pylist(known, schema)).to_pylist()
+    assert [r["as_of"] for r in got] == days[1:]
+    for sums in got:
+        day, want = sums["as_of"], dict.fromkeys(replay.PLAYER_PRODUCTS, 0.0)
+        for g in games:
+            form, allowed = (values.get((c, g[c]), {}).get(day) for c in ("player", "opp"))
+            if g["game_date"] < day and form and allowed:
+                row = g | {"one": 1.0, "usg": form[0], "fppm": form[1], "opp_fp_allowance": allowed[0]}
+                want = {(a, b): v + row[a] * row[b] for (a, b), v in want.items()}
+        assert [sums[f"{a}*{b}"] for a, b in want] == pytest.approx(list(want.values()))
+
+
+def test_salary_rows_of_some_dates(spark):
+    files = ["dk/2023-24/Nov01_A.csv", "dk/2023-24/Nov01_B.csv", "fd/2023-24/Jan02_A.csv", "dk/2022-23/Nov01_A.csv", "dk/2023-24/none"]
+    rows = spark.createDataFrame([(f, i) for f in files for i in range(2)], "source_file string, row_no int")
+    dates = spark.createDataFrame([(dt.date(2023, 11, 1),), (dt.date(2024, 1, 2),)], "game_date date")
+    got = sorted(tuple(r) for r in pricing.files_of_dates(rows, dates).select("source_file", "row_no").collect())
+    assert got == sorted((f, i) for f in files[:3] for i in range(2))
